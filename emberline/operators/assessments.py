@@ -52,12 +52,16 @@ def city_residential(assessments: DataFrame, city: str = CITY,
 
 def clean_assessments_commercial(assessments: DataFrame, city: str = CITY,
                                  municipalities: str = SERVICE_MUNICIPALITIES,
-                                 residential_class: str = RESIDENTIAL_CLASS) -> DataFrame:
-    """Non-residential parcels of the service area, one record per parcel."""
+                                 residential_class: str = RESIDENTIAL_CLASS,
+                                 extra_columns=()) -> DataFrame:
+    """Non-residential parcels of the service area, one record per parcel.
+
+    ``extra_columns`` carries further assessment columns (for publishing).
+    """
     scoped = assessments.filter((F.col("propertycity") == city)
                                 & F.col("munidesc").rlike(municipalities))
     scoped = scoped.filter(not_equal_keep_null("classdesc", residential_class))
-    return _one_per_parcel(_without_bad_address(scoped), COMMERCIAL_COLUMNS)
+    return _one_per_parcel(_without_bad_address(scoped), COMMERCIAL_COLUMNS + tuple(extra_columns))
 
 
 def clean_assessments_residential(assessments: DataFrame, city: str = CITY,

@@ -76,8 +76,6 @@ def write_run_partition(df: DataFrame, path: str, run_id: str,
      .parquet(path))
 
 
-def read_runs(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read a run-partitioned store with the run id as text."""
-    return (spark.read.option("basePath", path).parquet(path)
-            .withColumn("run_id", F.col("run_id").cast("string"))
-            .select(*columns))
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a run-partitioned store with a declared schema (run id as text)."""
+    return spark.read.schema(schema).parquet(path)

@@ -85,11 +85,12 @@ def _fold_roles(position, m, k: int):
 
 
 def expanding_folds(rows: DataFrame, k: int = 3, mode: str = "period",
-                    keys=AREA_YEAR, period: str = "year") -> DataFrame:
+                    keys=("year", "tract", "block_group"), period: str = "year") -> DataFrame:
     """Expanding time-ordered folds: fold i tests one later block, trains on all before.
 
     ``period`` mode cuts the ordered distinct periods into k+1 blocks of
-    s = m // (k+1); ``row`` mode does the same on rows ordered by ``keys``.
+    s = m // (k+1); ``row`` mode does the same on rows ordered by ``keys``
+    (period first, so no row trains on a later period than it tests).
     Every row gets its (fold, role) pairs from arithmetic on its position, so
     no join or shuffle beyond numbering is needed.
     """

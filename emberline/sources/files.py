@@ -46,15 +46,24 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# Null marker for reading: an unquoted empty field is null, while a quoted
+# empty field ("") stays an empty string. The marker is a control character
+# that text exports never contain.
+_READ_NULL = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              encoding: str = "UTF-8") -> DataFrame:
-    """Read a headered CSV folder with a declared schema."""
+    """Read a headered CSV folder with a declared schema.
+
+    Reads back what ``write_csv`` wrote: empty strings and nulls stay apart.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
             .option("encoding", encoding)
-            .option("nullValue", "")
+            .option("nullValue", _READ_NULL)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -7,6 +7,7 @@ trees reject NaN). Every fit is seeded.
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -152,9 +153,11 @@ class AdaBoostModel:
         if not self.stumps or total <= 0:
             score = F.lit(0.0)
         else:
-            arr = F.array(*[F.struct(F.lit(s.feature).alias("f"), F.lit(s.split).alias("j"),
-                                     F.lit(float(s.left)).alias("l"), F.lit(float(s.right)).alias("r"),
-                                     F.lit(float(s.alpha)).alias("a")) for s in self.stumps])
+            # One JSON literal, folded to a constant array by the optimizer, keeps
+            # the generated code small however many rounds the model has.
+            text = json.dumps([{"f": s.feature, "j": s.split, "l": float(s.left), "r": float(s.right),
+                                "a": float(s.alpha)} for s in self.stumps])
+            arr = F.from_json(F.lit(text), "array<struct<f:int,j:int,l:double,r:double,a:double>>")
             vote = F.aggregate(arr, F.lit(0.0), lambda acc, s: acc + s["a"] * F.when(
                 F.element_at(F.col("_bins"), s["f"] + 1) <= s["j"], s["l"]).otherwise(s["r"]))
             score = vote / F.lit(total)
@@ -191,7 +194,7 @@ def _bin_edges(spark, sizes) -> DataFrame:
 
 
 def fit_adaboost(train: DataFrame, rounds: int = ADABOOST_ROUNDS, label: str = "label",
-                 max_bins: int = 32, checkpoint_every: int = 25) -> AdaBoostModel:
+                 max_bins: int = 32, checkpoint_every: int = 10) -> AdaBoostModel:
     """Discrete AdaBoost (SAMME, two classes) with depth-one trees.
 
     Features are cut at approximate quantiles; each row's (feature, bin)

@@ -33,7 +33,7 @@ MAPS = {prefix: m for m, prefix in X.COUNT_MAPS.items()}
 GRID_TREES = (1, 10, 50, 60, 100, 500)
 GRID_DEPTHS = (None, 3, 5, 10, 20)
 GRID_MAX_FEATURES = ("sqrt", "log2")
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 # ----------------------------------------------------------------- residential design

@@ -51,3 +51,18 @@ def land_census(tables: dict[str, DataFrame]) -> DataFrame:
 def census_count_columns() -> list[str]:
     """The 42 count columns of the merged census table, in order."""
     return [c for name in CENSUS_TABLES for c in census_codes(name)[1:]]
+
+
+def read_json_matrix(spark, path: str, labels: dict[str, str] | None = None) -> DataFrame:
+    """A census API answer (a JSON array of rows, the first row the header) as a table.
+
+    Every file is one document; rows after the header become rows, named by the
+    header's codes in lower case, or by ``labels`` (code -> name) where given.
+    All values stay text, as the API sends them.
+    """
+    docs = (spark.read.option("wholetext", True).text(path)
+            .select(F.from_json("value", "array<array<string>>").alias("m")))
+    rows = docs.select(F.col("m")[0].alias("header"), F.posexplode("m").alias("i", "row")).filter("i > 0")
+    header = [h for h in rows.select("header").first()["header"]] if rows.head(1) else []
+    names = [(labels or {}).get(h, h.lower().replace(" ", "_")) for h in header]
+    return rows.select(*[F.col("row")[i].alias(n) for i, n in enumerate(names)])

@@ -71,6 +71,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
+def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read a headered CSV with every column type inferred (small lookup files only)."""
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("escape", '"').option("multiLine", True).option("encoding", encoding).csv(path))
+
+
 def write_run_partition(df: DataFrame, path: str, run_id: str,
                         column: str = "run_id") -> None:
     """Store rows under one run id, replacing only that run's partition.

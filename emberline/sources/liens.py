@@ -24,3 +24,13 @@ def lien_records(pages: DataFrame, after_tax_year: int = FIRST_TAX_YEAR_EXCLUDED
     exploded = pages.select("page_id", F.inline(F.col("result.records")))
     cols = (["page_id"] if keep_page_id else []) + list(LIEN_FIELDS)
     return exploded.filter(F.col("tax_year") > after_tax_year).select(*cols)
+
+
+def read_lien_pages_json(spark, path: str) -> DataFrame:
+    """Landed lien API responses (one JSON document per file) with the declared schema.
+
+    Each document is a page: ``{"result": {"total", "offset", "records": [...]}}``
+    plus ``page_id`` and ``fetched_at`` when the landing added them.
+    """
+    from .tables import LIEN_PAGES
+    return spark.read.schema(LIEN_PAGES).option("multiLine", True).json(path)

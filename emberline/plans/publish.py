@@ -60,7 +60,7 @@ def score_snapshot(spark: SparkSession, published: DataFrame, run_id: str | None
     out = path or table_path(spark, "score_snapshots")
     write_run_partition(published, out, run)
     schema = T.StructType(list(PUBLISHED_SCHEMA.fields) + [T.StructField("run_id", T.StringType())])
-    return read_runs(spark, out, schema)
+    return read_runs(spark, out, schema).select("run_id", *[f.name for f in PUBLISHED_SCHEMA.fields])
 
 
 def log_run_metrics(spark: SparkSession, scored: DataFrame, run_id: str, cutoff: str,

@@ -86,8 +86,18 @@ def fit_design(train: DataFrame, named: list[tuple[str, Column]]) -> Design:
     return Design(names, exprs, [row[f"m{i}"] for i in range(len(exprs))])
 
 
+# Label metadata declaring two classes, so a training split without any fire
+# still yields a two-slot probability vector.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
+
+def with_binary_label(df: DataFrame, c: str = "fire") -> DataFrame:
+    """Add a ``label`` column (0/1 of ``c``) that declares both classes to MLlib."""
+    return df.withColumn("label", F.col(c).cast("double")).withMetadata("label", BINARY_LABEL)
+
+
 def probability_of_fire(df: DataFrame, col: str = "probability") -> Column:
-    return vector_to_array(F.col(col))[1]
+    return F.coalesce(F.get(vector_to_array(F.col(col)), 1), F.lit(0.0))
 
 
 # ----------------------------------------------------------------- MLlib fits

@@ -32,8 +32,7 @@ def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months
     rows = split.join(_days_with_profile(c), ADDRESS + ["call_date"])
     named = [(n, F.col(n)) for n in DAY_FEATURES + MEASURES]
     design = M.fit_design(rows.filter(F.col("split") == "train"), named)
-    frame = (design.assemble(rows, ADDRESS + ["call_date", "fire", "split"])
-             .withColumn("label", F.col("fire").cast("double")).persist())
+    frame = M.with_binary_label(design.assemble(rows, ADDRESS + ["call_date", "fire", "split"])).persist()
     model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
     scored = M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"])
     return scored.select(*ADDRESS, "call_date", "fire", "risk_score", "fire_pred")
@@ -75,7 +74,7 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
     named += [(f"{k}={v}", F.coalesce((F.col(k) == v).cast("int"), F.lit(0))) for k, v in vocab]
     design = M.fit_design(train, named)
     keep = ADDRESS + ["call_date", "fire", "split"] + CATEGORIES
-    frame = (design.assemble(rows, keep).withColumn("label", F.col("fire").cast("double")).persist())
+    frame = M.with_binary_label(design.assemble(rows, keep)).persist()
     model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
     scored = (M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"] + CATEGORIES)
               .select(*ADDRESS, "call_date", F.col("fire").alias("label"), "fire_pred", "risk_score", *CATEGORIES))

@@ -64,8 +64,7 @@ class ResidentialData:
 
     def frame(self, design: M.Design | None = None) -> DataFrame:
         d = design or self.design
-        return (d.assemble(self.panel, KEYS + ["fire"])
-                .withColumn("label", F.col("fire").cast("double")).persist())
+        return M.with_binary_label(d.assemble(self.panel, KEYS + ["fire"])).persist()
 
 
 def _fit_forest(frame: DataFrame, preset: M.ForestPreset, train_years, test_years):
@@ -121,7 +120,7 @@ def _sweep(data: ResidentialData, imps, train_end: int, validate_year: int):
         def run():
             names = [n for n, v in imps if v >= c.threshold]
             design = data.design.subset(names)
-            frame = design.assemble(data.panel, KEYS + ["fire"]).withColumn("label", F.col("fire").cast("double"))
+            frame = M.with_binary_label(design.assemble(data.panel, KEYS + ["fire"]))
             _, scored = _fit_forest(frame, M.FOREST_SWEEP, (0, train_end), (validate_year, validate_year))
             m = _metrics_row(scored)
             return (float(c.threshold), c.feature, len(names), m["accuracy"], m["kappa"], m["hard_auc"],
@@ -171,8 +170,7 @@ GRID_SCHEMA = T.StructType([
 
 def _grid(data: ResidentialData, design: M.Design, train_end: int, k: int = 3) -> DataFrame:
     spark = data.spark
-    frame = (design.assemble(data.panel.filter(F.col("year") <= train_end), KEYS + ["fire"])
-             .withColumn("label", F.col("fire").cast("double")))
+    frame = M.with_binary_label(design.assemble(data.panel.filter(F.col("year") <= train_end), KEYS + ["fire"]))
     folds = X.expanding_folds(frame, k, "period").persist()
     settings = [(t, d, mf) for d, mf, t in itertools.product(GRID_DEPTHS, GRID_MAX_FEATURES, GRID_TREES)]
 
@@ -208,7 +206,7 @@ def grid_search(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
 
 
 def _refit(data: ResidentialData, design: M.Design, best, train_end: int, test_year: int):
-    frame = (design.assemble(data.panel, KEYS + ["fire"]).withColumn("label", F.col("fire").cast("double")))
+    frame = M.with_binary_label(design.assemble(data.panel, KEYS + ["fire"]))
     preset = M.ForestPreset(best.trees, best.depth, best.max_features)
     return _fit_forest(frame, preset, (0, train_end), (test_year, test_year))
 

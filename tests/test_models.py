@@ -49,3 +49,12 @@ def test_boosted_trees_recover_signal(planted):
     model = M.boosted_trees(M.BoostPreset(trees=10)).fit(frame)
     scored = M.score_with(model, frame, ["label"]).withColumn("label", F.col("label").cast("int"))
     assert binary_metrics(scored, "label", "fire_pred").first().accuracy > 0.95
+
+
+def test_training_split_without_fires_still_scores(spark):
+    df = spark.createDataFrame([(0, 1.0), (0, 2.0), (1, 3.0)], "fire int, x double")
+    design = M.fit_design(df, [("x", F.col("x"))])
+    frame = M.with_binary_label(design.assemble(df, ["fire"]))
+    model = M.forest(M.ForestPreset(3, 2, "sqrt")).fit(frame.filter("fire = 0"))
+    assert model.numClasses == 2
+    assert {r.risk_score for r in M.score_with(model, frame, ["fire"]).collect()} == {0.0}

@@ -10,11 +10,11 @@ from __future__ import annotations
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -56,34 +56,81 @@ ADABOOST_ROUNDS = 1000
 
 @dataclass
 class Design:
-    """Named feature expressions with training means for imputation."""
+    """Named features: numeric expressions (imputed) plus one-hot categories.
+
+    Categories are indexed on training rows with an extra slot for unseen or
+    null values, which the encoder drops, so they encode as all zeros; the
+    vector stays sparse however many levels there are. ``selected`` keeps a
+    subset of slots (by position) through a ``VectorSlicer``.
+    """
     names: list[str]
     exprs: list[Column]
     means: list[float | None]
+    categories: list[str] = field(default_factory=list)
+    indexer: object = None
+    encoder: object = None
+    selected: list[int] | None = None
+
+    @property
+    def all_names(self) -> list[str]:
+        labels = self.indexer.labelsArray if self.indexer is not None else []
+        return self.names + [f"{c}={v}" for c, ls in zip(self.categories, labels) for v in ls]
+
+    @property
+    def feature_names(self) -> list[str]:
+        names = self.all_names
+        return names if self.selected is None else [names[i] for i in self.selected]
 
     def assemble(self, df: DataFrame, keep=()) -> DataFrame:
         """Add an imputed ``features`` vector (named slots) to ``df``."""
         cols = [F.coalesce(e.cast("double"), F.lit(float(m) if m is not None else 0.0)).alias(f"_f{i}")
                 for i, (e, m) in enumerate(zip(self.exprs, self.means))]
-        wide = df.select(*keep, *cols)
-        return (VectorAssembler(inputCols=[f"_f{i}" for i in range(len(cols))], outputCol="features")
-                .transform(wide).select(*keep, "features"))
+        cats = [F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(self.categories)]
+        wide = df.select(*keep, *cols, *cats)
+        inputs = [f"_f{i}" for i in range(len(cols))]
+        if self.categories:
+            wide = self.encoder.transform(self.indexer.transform(wide))
+            inputs += [f"_o{i}" for i in range(len(self.categories))]
+        out = VectorAssembler(inputCols=inputs, outputCol="_all" if self.selected is not None else "features",
+                              handleInvalid="keep").transform(wide)
+        if self.selected is not None:
+            out = VectorSlicer(inputCol="_all", outputCol="features", indices=self.selected).transform(out)
+        return out.select(*keep, "features")
 
     def subset(self, names) -> "Design":
         wanted = set(names)
-        idx = [i for i, n in enumerate(self.names) if n in wanted]
-        return Design([self.names[i] for i in idx], [self.exprs[i] for i in idx], [self.means[i] for i in idx])
+        idx = [i for i, n in enumerate(self.all_names) if n in wanted]
+        return replace(self, selected=idx)
 
 
-def fit_design(train: DataFrame, named: list[tuple[str, Column]]) -> Design:
-    """Fix the feature list and learn imputation means on training rows (one pass)."""
+def fit_design(train: DataFrame, named: list[tuple[str, Column]], impute=None,
+               categories=()) -> Design:
+    """Fix the feature list, learn imputation means and category levels on training rows.
+
+    ``impute`` names the numeric features that can be missing (default: all);
+    indicators and counts already filled with 0 need no mean.
+    """
     names = [n for n, _ in named]
     exprs = [e for _, e in named]
-    if not exprs:
-        return Design([], [], [])
-    row = train.agg(*[F.avg(F.when(~F.isnan(e.cast("double")), e.cast("double"))).alias(f"m{i}")
-                      for i, e in enumerate(exprs)]).first()
-    return Design(names, exprs, [row[f"m{i}"] for i in range(len(exprs))])
+    wanted = set(names if impute is None else impute)
+    idx = [i for i, n in enumerate(names) if n in wanted]
+    means: list[float | None] = [0.0] * len(names)
+    if idx:
+        row = train.agg(*[F.avg(F.when(~F.isnan(exprs[i].cast("double")), exprs[i].cast("double"))).alias(f"m{i}")
+                          for i in idx]).first()
+        for i in idx:
+            means[i] = row[f"m{i}"]
+    cats = list(categories)
+    indexer = encoder = None
+    if cats:
+        raw = train.select(*[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(cats)])
+        indexer = StringIndexer(inputCols=[f"_c{i}" for i in range(len(cats))],
+                                outputCols=[f"_i{i}" for i in range(len(cats))],
+                                handleInvalid="keep", stringOrderType="alphabetAsc").fit(raw)
+        encoder = OneHotEncoder(inputCols=[f"_i{i}" for i in range(len(cats))],
+                                outputCols=[f"_o{i}" for i in range(len(cats))],
+                                dropLast=True, handleInvalid="keep").fit(indexer.transform(raw))
+    return Design(names, exprs, means, cats, indexer, encoder)
 
 
 # Label metadata declaring two classes, so a training split without any fire
@@ -96,6 +143,27 @@ def with_binary_label(df: DataFrame, c: str = "fire") -> DataFrame:
     return df.withColumn("label", F.col(c).cast("double")).withMetadata("label", BINARY_LABEL)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_fitting(frame: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache a training frame with about ``rows_per_partition`` rows per partition.
+
+    Tree learners run several Spark jobs per tree level or boosting round; on
+    a small frame most of their time is task overhead, so it is packed into
+    few partitions, while a large frame keeps all of its partitions.
+    """
+    cached = frame.persist()
+    n = cached.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    if target >= cached.rdd.getNumPartitions():
+        return cached
+    packed = cached.coalesce(target).persist()
+    packed.count()
+    cached.unpersist()
+    return packed
+
+
 def probability_of_fire(df: DataFrame, col: str = "probability") -> Column:
     return F.coalesce(F.get(vector_to_array(F.col(col)), 1), F.lit(0.0))
 
@@ -128,7 +196,7 @@ def score_with(model, df: DataFrame, keep, threshold: float = 0.5, strict: bool
 def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """Named impurity importances of a fitted tree ensemble (sum to 1 when it splits)."""
     vec = model.featureImportances.toArray() if names else []
-    return [(n, float(v)) for n, v in zip(names, vec)]
+    return [(n, float(vec[i]) if i < len(vec) else 0.0) for i, n in enumerate(names)]
 
 
 def run_parallel(tasks, parallelism: int = 4):
@@ -176,12 +244,15 @@ class AdaBoostModel:
 
 
 def _binned(df: DataFrame, splits: list[list[float]], keep) -> DataFrame:
-    d = len(splits)
-    x = df.select(*keep, vector_to_array("features").alias("_x"))
-    x = x.select(*keep, *[F.col("_x")[i].alias(f"_x{i}") for i in range(d)])
-    buck = Bucketizer(splitsArray=[[-math.inf, *s, math.inf] for s in splits],
-                      inputCols=[f"_x{i}" for i in range(d)], outputCols=[f"_b{i}" for i in range(d)])
-    return buck.transform(x).select(*keep, F.array(*[F.col(f"_b{i}").cast("int") for i in range(d)]).alias("_bins"))
+    """Bin index per feature: the number of a feature's split points <= its value.
+
+    One higher-order expression over the feature array against a constant
+    array of split points, however many features there are.
+    """
+    points = F.from_json(F.lit(json.dumps([[float(v) for v in sp] for sp in splits])), "array<array<double>>")
+    bins = F.transform(vector_to_array("features"),
+                       lambda v, i: F.size(F.filter(F.element_at(points, i + 1), lambda t: t <= v)))
+    return df.select(*keep, bins.alias("_bins"))
 
 
 def _candidate_splits(train: DataFrame, n_features: int, max_bins: int) -> list[list[float]]:

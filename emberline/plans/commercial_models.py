@@ -29,10 +29,10 @@ def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months
     """Boosted-tree fire probabilities for the test address-days."""
     c = CommercialInputs(spark, root)
     split = K.trailing_holdout_split(c.days(), as_of, months).select(*ADDRESS, "call_date", "split")
-    rows = split.join(_days_with_profile(c), ADDRESS + ["call_date"])
+    rows = split.join(_days_with_profile(c), ADDRESS + ["call_date"]).persist()
     named = [(n, F.col(n)) for n in DAY_FEATURES + MEASURES]
     design = M.fit_design(rows.filter(F.col("split") == "train"), named)
-    frame = M.with_binary_label(design.assemble(rows, ADDRESS + ["call_date", "fire", "split"])).persist()
+    frame = M.sized_for_fitting(M.with_binary_label(design.assemble(rows, ADDRESS + ["call_date", "fire", "split"])))
     model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
     scored = M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"])
     return scored.select(*ADDRESS, "call_date", "fire", "risk_score", "fire_pred")
@@ -62,19 +62,15 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
                .withColumn("distinct_codes", F.lit(0).cast("bigint"))
                .withColumn("codes", F.create_map().cast("map<string,int>"))
                .withColumn("split", F.lit("test")))
-    rows = days.unionByName(missing.select(*days.columns)).filter(F.col("split").isNotNull())
+    rows = days.unionByName(missing.select(*days.columns)).filter(F.col("split").isNotNull()).persist()
     train = rows.filter(F.col("split") == "train")
     codes = [r.code for r in train.select(F.explode(F.map_keys("codes")).alias("code"))
              .distinct().orderBy("code").collect()]
-    pairs = F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).alias("v")) for k in CATEGORIES])
-    vocab = [(r.c, r.v) for r in train.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-             .distinct().orderBy("c", "v").collect()]
     named = [(n, F.col(n)) for n in DAY_FEATURES + MEASURES]
     named += [(f"code={k}", F.coalesce(F.col("codes")[k], F.lit(0))) for k in codes]
-    named += [(f"{k}={v}", F.coalesce((F.col(k) == v).cast("int"), F.lit(0))) for k, v in vocab]
-    design = M.fit_design(train, named)
+    design = M.fit_design(train, named, impute=DAY_FEATURES + MEASURES, categories=CATEGORIES)
     keep = ADDRESS + ["call_date", "fire", "split"] + CATEGORIES
-    frame = M.with_binary_label(design.assemble(rows, keep)).persist()
+    frame = M.sized_for_fitting(M.with_binary_label(design.assemble(rows, keep)))
     model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
     scored = (M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"] + CATEGORIES)
               .select(*ADDRESS, "call_date", F.col("fire").alias("label"), "fire_pred", "risk_score", *CATEGORIES))
@@ -82,7 +78,7 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
     write_run_partition(scored, table_path(spark, "address_score_snapshots"), run)
     metrics = E.run_metrics(E.confusion_matrix(scored, "label", "fire_pred")).withColumn("cutoff", cutoff)
     write_run_partition(metrics, table_path(spark, "run_metrics"), run)
-    top = E.top_k(spark.createDataFrame(M.importances(model, design.names), "feature string, importance double"),
+    top = E.top_k(spark.createDataFrame(M.importances(model, design.feature_names), "feature string, importance double"),
                   "importance", "feature", 50)
     write_run_partition(top, table_path(spark, "address_top_features"), run)
     return scored

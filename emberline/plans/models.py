@@ -43,15 +43,12 @@ def residential_design(panel: DataFrame, train_end: int) -> M.Design:
     train = panel.filter(F.col("year") <= train_end)
     kept = [r.feature for r in X.drop_low_mass_columns(panel, train_end).filter("kept")
             .orderBy("feature").collect()]
-    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in CATEGORIES])
-    vocab = [(r.c, r.v) for r in train.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-             .distinct().orderBy("c", "v").collect()]
-    named = [(c, F.col(c)) for c in BASE_FEATURES + census_count_columns()]
+    numeric = BASE_FEATURES + census_count_columns()
+    named = [(c, F.col(c)) for c in numeric]
     for feat in kept:
         prefix, key = feat.split("=", 1)
         named.append((feat, F.coalesce(F.col(MAPS[prefix + "="])[key], F.lit(0))))
-    named += [(f"{c}={v}", F.coalesce((F.col(c) == v).cast("int"), F.lit(0))) for c, v in vocab]
-    return M.fit_design(train, named)
+    return M.fit_design(train, named, impute=numeric, categories=CATEGORIES)
 
 
 class ResidentialData:
@@ -64,7 +61,7 @@ class ResidentialData:
 
     def frame(self, design: M.Design | None = None) -> DataFrame:
         d = design or self.design
-        return M.with_binary_label(d.assemble(self.panel, KEYS + ["fire"])).persist()
+        return M.sized_for_fitting(M.with_binary_label(d.assemble(self.panel, KEYS + ["fire"])))
 
 
 def _fit_forest(frame: DataFrame, preset: M.ForestPreset, train_years, test_years):
@@ -99,7 +96,7 @@ def _importance_frame(spark: SparkSession, pairs) -> DataFrame:
 
 def _importances(data: ResidentialData, train_end: int):
     model = M.forest(M.FOREST_SWEEP).fit(data.frame().filter(F.col("year") <= train_end))
-    return M.importances(model, data.design.names)
+    return M.importances(model, data.design.feature_names)
 
 
 def feature_importance(spark: SparkSession, root: str, train_end: int = X.TRAIN_END) -> DataFrame:
@@ -157,7 +154,7 @@ def _chosen_features(data: ResidentialData, imps, train_end: int, validate_year:
     rows = _sweep(data, imps, train_end, validate_year)
     ok = [r for r in rows if r[8] is not None]
     if not ok:
-        return data.design.names
+        return data.design.feature_names
     best = sorted(ok, key=lambda r: (-r[8], r[0]))[0]
     return [n for n, v in imps if v >= best[0]]
 
@@ -171,7 +168,7 @@ GRID_SCHEMA = T.StructType([
 def _grid(data: ResidentialData, design: M.Design, train_end: int, k: int = 3) -> DataFrame:
     spark = data.spark
     frame = M.with_binary_label(design.assemble(data.panel.filter(F.col("year") <= train_end), KEYS + ["fire"]))
-    folds = X.expanding_folds(frame, k, "period").persist()
+    folds = M.sized_for_fitting(X.expanding_folds(frame, k, "period"))
     settings = [(t, d, mf) for d, mf, t in itertools.product(GRID_DEPTHS, GRID_MAX_FEATURES, GRID_TREES)]
 
     def task(t, d, mf, fold):
@@ -230,7 +227,7 @@ def cross_validated_scores(spark: SparkSession, root: str, k: int = 7,
     """Held-out forest probabilities on seven expanding row folds of the training panel."""
     data = ResidentialData(spark, root, train_end)
     frame = data.frame().filter(F.col("year") <= train_end)
-    folds = X.expanding_folds(frame, k, "row").persist()
+    folds = M.sized_for_fitting(X.expanding_folds(frame, k, "row"))
 
     def task(fold):
         def run():
@@ -302,7 +299,7 @@ def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
     sweep = spark.createDataFrame(_sweep(data, imps, train_end, validate_end), SWEEP_SCHEMA)
     write_run_partition(sweep, table_path(spark, "feature_sweep"), run)
     ok = [r for r in sweep.collect() if r.f1 is not None]
-    chosen = data.design.names
+    chosen = data.design.feature_names
     if ok:
         best_t = sorted(ok, key=lambda r: (-r.f1, r.threshold))[0].threshold
         chosen = [n for n, v in imps if v >= best_t]
@@ -316,6 +313,6 @@ def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
     write_run_partition(metrics, table_path(spark, "area_test_metrics"), run)
     write_run_partition(E.classification_report(scored, "fire", "fire_pred"),
                         table_path(spark, "area_classification_report"), run)
-    top = E.top_k(_importance_frame(spark, M.importances(model, design.names)), "importance", "feature", 50)
+    top = E.top_k(_importance_frame(spark, M.importances(model, design.feature_names)), "importance", "feature", 50)
     write_run_partition(top, table_path(spark, "area_top_features"), run)
     return scored

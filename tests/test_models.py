@@ -39,7 +39,7 @@ def test_forest_probabilities_and_importances(planted):
     scored = M.score_with(model, frame, ["label"])
     assert scored.filter("risk_score < 0 OR risk_score > 1").count() == 0
     assert scored.filter((F.col("risk_score") >= 0.5) != (F.col("fire_pred") == 1)).count() == 0
-    imps = dict(M.importances(model, design.names))
+    imps = dict(M.importances(model, design.feature_names))
     assert imps["signal"] == max(imps.values())
     assert sum(imps.values()) == pytest.approx(1.0)
 

@@ -39,9 +39,11 @@ def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months
 
 
 def _code_day_counts(c: CommercialInputs) -> DataFrame:
+    """Non-fire codes called at each address and day, as a code -> count map."""
     nonfire = c.calls.filter((F.col("fire") == 0) & F.col("code").isNotNull())
-    return nonfire.groupBy(*ADDRESS, "call_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("code", F.lit(1)))).alias("codes"))
+    return (nonfire.groupBy(*ADDRESS, "call_date", "code").agg(F.count("*").cast("int").alias("n"))
+            .groupBy(*ADDRESS, "call_date")
+            .agg(F.map_from_entries(F.collect_list(F.struct("code", "n"))).alias("codes")))
 
 
 def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,

@@ -109,3 +109,26 @@ def test_summarize_folds_best_is_unique(spark):
     assert out[0.2].mean_f1 == 0.25 and out[0.4].mean_f1 == 0.25
     assert out[0.2].best and not out[0.4].best
     assert out[0.2].f1_2sd == pytest.approx(0.5)
+
+
+def test_interpolation_matches_knot_rule(scored):
+    rows, df = scored
+    curve = E.roc_curve(df, by=["g"])
+    got = {(r.g, r.point): r.tpr for r in E.interpolate_curve(curve, by=["g"]).collect()}
+    pts = {}
+    for r in curve.collect():
+        pts.setdefault(r.g, []).append((r.fpr, r.tpr))
+    for g, p in pts.items():
+        p.sort()
+        for j in range(100):
+            x = j / 99
+            left = [q for q in p if q[0] <= x][-1]
+            right = [q for q in p if q[0] > x]
+            if j == 0:
+                want = 0.0
+            elif not right:
+                want = left[1]
+            else:
+                r0 = right[0]
+                want = left[1] + (r0[1] - left[1]) * (x - left[0]) / (r0[0] - left[0])
+            assert math.isclose(got[(g, j)], want, abs_tol=1e-12), (g, j)

@@ -8,6 +8,7 @@ rows being scored.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,30 @@ GRID_MAX_FEATURES = ("sqrt", "log2")
 PARALLELISM = 8
 
 
+# ----------------------------------------------------------------- materialised steps
+
+def _materialised(spark: SparkSession, name: str, key: str, compute, schema: T.StructType) -> list:
+    """Rows of a costly step, written once per input key in the session's shared folder.
+
+    The importance sweep and grid search behind several jobs depend only on
+    the input folder and their parameters, so a later job of the same
+    application reads the written table instead of refitting. Every fit is
+    seeded, so the stored rows are exactly what a refit would give.
+    """
+    path = table_path(spark, f"{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}")
+    if not _committed(spark, path):
+        rows = compute()
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path).collect()
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table write at ``path`` completed (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 # ----------------------------------------------------------------- residential design
 
 def residential_design(panel: DataFrame, train_end: int) -> M.Design:
@@ -56,6 +81,8 @@ class ResidentialData:
 
     def __init__(self, spark: SparkSession, root: str, train_end: int = X.TRAIN_END):
         self.spark = spark
+        self.root = root
+        self.train_end = train_end
         self.panel = area_year_panel(spark, root)
         self.design = residential_design(self.panel, train_end)
 
@@ -94,9 +121,19 @@ def _importance_frame(spark: SparkSession, pairs) -> DataFrame:
     return spark.createDataFrame(pairs, schema)
 
 
+IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
+                                  T.StructField("importance", T.DoubleType())])
+
+
 def _importances(data: ResidentialData, train_end: int):
-    model = M.forest(M.FOREST_SWEEP).fit(data.frame().filter(F.col("year") <= train_end))
-    return M.importances(model, data.design.feature_names)
+    def compute():
+        model = M.forest(M.FOREST_SWEEP).fit(data.frame().filter(F.col("year") <= train_end))
+        return M.importances(model, data.design.feature_names)
+
+    key = f"{data.root}|{train_end}|{M.FOREST_SWEEP}"
+    rows = _materialised(data.spark, "importances", key, compute, IMPORTANCE_SCHEMA)
+    order = {n: i for i, n in enumerate(data.design.feature_names)}
+    return sorted(((r.feature, r.importance) for r in rows), key=lambda p: order.get(p[0], len(order)))
 
 
 def feature_importance(spark: SparkSession, root: str, train_end: int = X.TRAIN_END) -> DataFrame:
@@ -124,7 +161,9 @@ def _sweep(data: ResidentialData, imps, train_end: int, validate_year: int):
                     m["recall"], m["precision"], m["f1"])
         return run
 
-    return M.run_parallel([task(c) for c in cands], PARALLELISM)
+    key = f"{data.root}|{train_end}|{validate_year}|{M.FOREST_SWEEP}"
+    return _materialised(data.spark, "sweep", key,
+                         lambda: M.run_parallel([task(c) for c in cands], PARALLELISM), SWEEP_SCHEMA)
 
 
 SWEEP_SCHEMA = T.StructType([
@@ -180,7 +219,10 @@ def _grid(data: ResidentialData, design: M.Design, train_end: int, k: int = 3) -
             return (t, d, mf, fold, f1)
         return run
 
-    rows = M.run_parallel([task(t, d, mf, fold) for (t, d, mf) in settings for fold in range(k)], PARALLELISM)
+    key = "|".join([data.root, str(train_end), str(k), str(settings),
+                    hashlib.sha1("\n".join(design.feature_names).encode()).hexdigest()])
+    rows = _materialised(spark, "grid", key, lambda: M.run_parallel(
+        [task(t, d, mf, fold) for (t, d, mf) in settings for fold in range(k)], PARALLELISM), GRID_SCHEMA)
     results = spark.createDataFrame(rows, GRID_SCHEMA)
     order = {s: i for i, s in enumerate(settings)}
     summary = E.summarize_folds(results, ["trees", "depth", "max_features"])

@@ -21,7 +21,7 @@ from ..operators import models as M
 from ..operators.selection import candidate_thresholds
 from ..session import table_path
 from ..sources.census import census_count_columns
-from ..sources.files import write_and_read, write_run_partition
+from ..sources.files import claim, write_and_read, write_run_partition
 from .residential import area_year_panel
 
 KEYS = ["tract", "block_group", "year"]
@@ -50,6 +50,7 @@ def _materialised(spark: SparkSession, name: str, key: str, compute, schema: T.S
     path = table_path(spark, f"{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}")
     if not _committed(spark, path):
         rows = compute()
+        claim(spark, path)
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path).collect()
 

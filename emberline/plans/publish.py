@@ -30,8 +30,7 @@ METRICS_COLUMNS = ("run_id", "cutoff", "tn", "fp", "fn", "tp", "accuracy", "prec
                    "recall", "f1", "kappa", "hard_auc")
 
 
-def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame,
-                           path: str | None = None) -> DataFrame:
+def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
     """Publish address scores: overwrite the published CSV table and read it back.
 
     ``scores`` has house_number, street and risk_score.
@@ -39,36 +38,35 @@ def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame,
     s = Sources(spark, root)
     commercial = clean_assessments_commercial(s.raw.assessments, extra_columns=("propertycity",))
     df = R.publish_scores(scores, commercial, s.raw.parcels)
-    out = path or table_path(spark, "published_scores")
+    out = table_path(spark, "published_scores")
     write_csv(df, out)
     return read_csv(spark, out, PUBLISHED_SCHEMA)
 
 
-def export_filtered_scores(spark: SparkSession, published: DataFrame, path: str | None = None,
+def export_filtered_scores(spark: SparkSession, published: DataFrame,
                            band_range=R.BAND_RANGE, facets: dict | None = None) -> DataFrame:
     """Export the dashboard's filtered rows as one headered CSV folder; read back."""
     rows = R.dashboard_filter(R.with_band(published), band_range, facets)
-    out = path or table_path(spark, "filtered_export")
+    out = table_path(spark, "filtered_export")
     write_csv(rows.select(*[f.name for f in EXPORT_SCHEMA.fields]), out)
     return read_csv(spark, out, EXPORT_SCHEMA)
 
 
-def score_snapshot(spark: SparkSession, published: DataFrame, run_id: str | None = None,
-                   path: str | None = None) -> DataFrame:
+def score_snapshot(spark: SparkSession, published: DataFrame, run_id: str | None = None) -> DataFrame:
     """Store the run's scores under its run id (replacing only that run); read the store back."""
     run = run_id or dt.date.today().strftime("%Y-%m-%d")
-    out = path or table_path(spark, "score_snapshots")
+    out = table_path(spark, "score_snapshots")
     write_run_partition(published, out, run)
     schema = T.StructType(list(PUBLISHED_SCHEMA.fields) + [T.StructField("run_id", T.StringType())])
     return read_runs(spark, out, schema).select("run_id", *[f.name for f in PUBLISHED_SCHEMA.fields])
 
 
 def log_run_metrics(spark: SparkSession, scored: DataFrame, run_id: str, cutoff: str,
-                    label: str = "label", pred: str = "pred", path: str | None = None) -> DataFrame:
+                    label: str = "label", pred: str = "pred") -> DataFrame:
     """Add (or replace) this run's row of counts and metrics in the metrics log; read it back."""
     row = (run_metrics(confusion_matrix(scored, label, pred))
            .select(F.to_date(F.lit(cutoff)).alias("cutoff"), *METRICS_COLUMNS[2:]))
-    out = path or table_path(spark, "run_metrics_log")
+    out = table_path(spark, "run_metrics_log")
     write_run_partition(row, out, run_id)
     schema = T.StructType([T.StructField("cutoff", T.DateType())]
                           + [T.StructField(c, T.LongType()) for c in ("tn", "fp", "fn", "tp")]

@@ -6,6 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Output folders this process created. A writer replaces (or rewrites
+# partitions of) a folder only if it is new or was made here, so no job ever
+# deletes data it did not write itself.
+_MADE: set[str] = set()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Allow replacing ``path``: it must not exist yet, or must have been made by this process."""
+    key = path.rstrip("/")
+    if key not in _MADE and _exists(spark, key):
+        raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")
+    _MADE.add(key)
+    return path
+
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace the parquet table at ``path`` (or only the partitions written).
@@ -13,6 +33,7 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     With partition columns, dynamic partition overwrite replaces exactly the
     partitions present in ``df`` and leaves the others untouched.
     """
+    claim(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,6 +56,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Empty strings are quoted and nulls are left empty; white space and line
     breaks inside values are preserved by quoting.
     """
+    claim(df.sparkSession, path)
     (df.write.mode("overwrite")
      .option("header", True)
      .option("quoteAll", False)
@@ -84,6 +106,7 @@ def write_run_partition(df: DataFrame, path: str, run_id: str,
     The write is idempotent: rerunning it, or restarting it after a failure,
     leaves exactly one copy of the run.
     """
+    claim(df.sparkSession, path)
     tagged = df.withColumn(column, F.lit(run_id))
     (tagged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -20,6 +20,7 @@ from ..operators import geography as G
 from ..operators import assessments as A
 from ..operators.incidents import normalized_recent, scoped_calls
 from ..functions.text import starts_with_digit
+from ..sources.files import claim
 from ..sources.liens import lien_records
 from ..sources.tables import INCIDENTS, LIEN_PAGES
 
@@ -90,6 +91,7 @@ def _upsert(keys, partition: str, out: str):
         except Exception:
             merged = batch
         merged = merged.checkpoint(eager=True)
+        claim(spark, out)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(out))
 

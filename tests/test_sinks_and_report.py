@@ -54,3 +54,13 @@ def test_filters_bands_and_pages(spark):
     assert {(r.fire_district, r.parid) for r in top} == {("D1", "P1"), ("D2", "P3")}
     facets = R.facet_values(df).filter("dimension = 'use_desc'").orderBy("position").collect()
     assert [r.value for r in facets] == ["", "OFFICE", "SHOP"]
+
+
+def test_writers_never_replace_foreign_folders(spark, tmp_path):
+    import pytest
+    foreign = tmp_path / "not_ours"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("data written by someone else")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.createDataFrame(ROWS, SCHEMA), str(foreign))
+    assert (foreign / "keep.txt").read_text() == "data written by someone else"

@@ -15,25 +15,38 @@ from functools import lru_cache
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+def _files(dirs) -> dict[str, str]:
+    out = {}
+    for d in (SQL_DIR, *dirs):
+        for f in os.listdir(d):
+            if f.endswith(".sql"):
+                out[f[:-4]] = os.path.join(d, f)
+    return out
+
+
 @lru_cache(maxsize=None)
-def _text(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+def _read(path: str) -> str:
+    with open(path) as fh:
         return fh.read().strip().rstrip(";")
 
 
-def names() -> list[str]:
-    """All queries with reference SQL."""
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+def names(dirs=()) -> list[str]:
+    """All queries with reference SQL (in this package and in ``dirs``)."""
+    return sorted(_files(dirs))
+
 
+def reference_sql(name: str, dirs=()) -> str:
+    """One self-contained statement for ``name``; ``dirs`` adds folders of .sql files."""
+    files = _files(tuple(dirs))
+    known = sorted(files)
 
-def _deps(name: str, known: list[str]) -> list[str]:
-    body = re.sub(r"--[^\n]*", "", _text(name))
-    return [k for k in known if k != name and re.search(rf"\b{k}\b", body)]
+    def _text(n: str) -> str:
+        return _read(files[n])
 
+    def _deps(n: str, known: list[str]) -> list[str]:
+        body = re.sub(r"--[^\n]*", "", _text(n))
+        return [k for k in known if k != n and re.search(rf"\b{k}\b", body)]
 
-def reference_sql(name: str) -> str:
-    """One self-contained statement for ``name``."""
-    known = names()
     order: list[str] = []
 
     def visit(n: str) -> None:

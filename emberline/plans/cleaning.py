@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.dates import year_end
 from ..operators import incidents as I
 from ..operators import inspections as P
 from ..operators.liens import clean_liens as _clean_liens

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from emberline.functions.dates import CALL_DATE_FORMATS, INSPECTION_DATE_FORMATS, parse_date
 from emberline.functions.scores import risk_band

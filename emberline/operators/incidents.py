@@ -83,25 +83,21 @@ def scoped_calls(calls: DataFrame, segment: str = "residential",
     return out.filter(F.col("call_date").isNotNull())
 
 
-def keyed_calls(calls: DataFrame) -> DataFrame:
-    """Distinct (house_number, street, call_date, code) with the raw row count ``_n``."""
-    return calls.groupBy("house_number", "street", "call_date", "code").agg(F.count("*").alias("_n"))
-
-
-def drop_rare_codes(keyed: DataFrame, min_count: int = RARE_CODE_MIN_COUNT,
+def drop_rare_codes(calls: DataFrame, min_count: int = RARE_CODE_MIN_COUNT,
                     keep_prefix: str = "1") -> DataFrame:
     """Drop codes seen fewer than ``min_count`` times (before deduplication), except fire codes.
 
-    ``keyed`` holds per-key row counts, so the code totals are sums over the
-    deduplicated rows: the raw rows are scanned and cleaned once. The rare
-    set has one row per code and joins back by a broadcast that AQE chooses
-    from its measured size.
+    The count is one partial aggregate on the code: each task reduces its
+    rows to one row per code before the shuffle, so even a code carrying a
+    large share of all calls moves only a handful of rows. The rare set has
+    one row per code and joins back by a broadcast that AQE chooses from its
+    measured size.
     """
-    rare = (keyed.filter(F.col("code").isNotNull())
-            .groupBy("code").agg(F.sum("_n").alias("count"))
+    rare = (calls.filter(F.col("code").isNotNull())
+            .groupBy("code").count()
             .filter((F.col("count") < min_count) & ~F.col("code").startswith(keep_prefix))
             .select("code"))
-    return keyed.join(rare, "code", "left_anti")
+    return calls.join(rare, "code", "left_anti")
 
 
 def finish_calls(calls: DataFrame) -> DataFrame:
@@ -119,6 +115,4 @@ def clean_incidents(incidents: DataFrame, legacy: DataFrame,
     """Harmonised, dated, deduplicated calls of one model segment."""
     calls = scoped_calls(normalized_calls(incidents, legacy), segment,
                          deny_descriptions, deny_codes)
-    kept = drop_rare_codes(keyed_calls(calls), rare_min_count)
-    return kept.select("house_number", "street", "call_date", "code",
-                       starts_with_digit("code").alias("fire"))
+    return finish_calls(drop_rare_codes(calls, rare_min_count))

@@ -113,3 +113,22 @@ def trailing_holdout_split(days: DataFrame, as_of: str, months: int = HOLDOUT_MO
             .select(*ADDRESS, "call_date",
                     F.when(F.col("call_date") <= cutoff, "train").otherwise("test").alias("split"),
                     cutoff.alias("cutoff")))
+
+
+def address_year_history(calls: DataFrame, located_findings: DataFrame) -> DataFrame:
+    """Per address and calendar year: calls, fire calls, first fire date and inspections.
+
+    Both sides are partial aggregates to one row per address-year before a
+    full outer join on that key, so a busy address never meets its own rows
+    pairwise. Years with only calls or only inspections keep zeros for the other.
+    """
+    c = (calls.groupBy(*ADDRESS, F.year("call_date").alias("year"))
+         .agg(F.count("*").alias("n_calls"), F.count_if(F.col("fire") == 1).alias("fire_calls"),
+              F.min(F.when(F.col("fire") == 1, F.col("call_date"))).alias("first_fire")))
+    i = (located_findings.filter(F.col("inspection_date").isNotNull())
+         .groupBy(*ADDRESS, "year").agg(F.count("*").alias("inspections")))
+    zero = F.lit(0).cast("bigint")
+    return (c.join(i, [*ADDRESS, "year"], "full")
+            .select(*ADDRESS, F.col("year").cast("int"), F.coalesce("n_calls", zero).alias("n_calls"),
+                    F.coalesce("fire_calls", zero).alias("fire_calls"), "first_fire",
+                    F.coalesce("inspections", zero).alias("inspections")))

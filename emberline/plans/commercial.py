@@ -69,3 +69,9 @@ def drop_sparse_columns(spark: SparkSession, root: str, min_count: int = 4000,
                         min_fraction: float = 0.15) -> DataFrame:
     """Which assessment columns are filled enough to keep."""
     return _drop_sparse(Sources(spark, root).raw.assessments, min_count, min_fraction)
+
+
+def address_year_history(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly call, fire and inspection history of every profiled commercial address."""
+    c = CommercialInputs(spark, root)
+    return K.address_year_history(c.calls, c.findings)

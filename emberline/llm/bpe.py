@@ -23,7 +23,8 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 STRETCH = r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 SEPARATORS = re.compile("[\x1c-\x1f]")
-LATIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([!.,;:?]*)").fullmatch
+# Without U+0130, which lowers to two characters.
+LATIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([!.,;:?]*)").fullmatch
 WORD_END = "</w>"
 _NONE = np.iinfo(np.int64).max
 _WORDS_AT_ONCE = 16384

@@ -33,8 +33,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text they decode to."""
     vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), vocabulary).drop("text")
-    return bpe.decode_documents(encoded, vocabulary)
+    return bpe.encode_and_decode(docs.select("doc_id", "source", "text"), vocabulary).drop("text")
 
 
 STAGES = [

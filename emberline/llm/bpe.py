@@ -28,7 +28,7 @@ LATIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([
 WORD_END = "</w>"
 _NONE = np.iinfo(np.int64).max
 _WORDS_AT_ONCE = 16384
-_CHARACTERS_AT_ONCE = 8_000_000
+_CHARACTERS_AT_ONCE = 2_500_000
 
 
 def byte_symbols() -> list[str]:
@@ -238,3 +238,22 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids
         return decode_ids(rows, vocabulary)
 
     return encoded.withColumn(text, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add the token ids and the text they decode to, in one pass.
+
+    Each text is handled by one Python worker, where two steps would hold two
+    workers and the ids twice.
+    """
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        done = [pa.StructArray.from_arrays([found, decode_ids(found, vocabulary)], ["ids", "decoded"])
+                for part in _parts(texts) for found in [encode_texts(part.to_pylist(), vocabulary)]]
+        return pa.concat_arrays(done) if done else pa.array(
+            [], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+
+    rows = docs.select(F.struct("*").alias("doc"), both(F.col(text)).alias("result"))
+    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in (ids, decoded)],
+                       F.col("result.ids").alias(ids), F.col("result.decoded").alias(decoded))

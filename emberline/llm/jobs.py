@@ -87,8 +87,7 @@ def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None)
     that TOKENIZER_DIR names.
     """
     vocabulary = bpe.Vocabulary.read(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -148,7 +148,9 @@ def test_tokens_equal_the_tokenizer_library(documents):
     rng = random.Random(10)
     texts = [None, "", "  ", "Don't I'LL he's", "ΑΣ İ ẞ ǅ ½ ² e\u0301", "a<|endoftext|>b <|ENDOFTEXT|>", "x\x1cy\x85z", "🙂👩‍👧",
              "ab" * 4000, "a" * 3001, FILLER * 50, *["".join(chr(rng.randint(1, 0x2fff)) for _ in range(200)) for _ in range(60)]]
-    rows = bpe.decode_documents(bpe.encode_documents(documents(texts), vocabulary), vocabulary).collect()
+    docs = documents(texts)
+    rows = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).collect()
+    assert rows == bpe.encode_and_decode(docs, vocabulary).collect()
     for r in rows:
         wanted = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == wanted

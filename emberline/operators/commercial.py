@@ -115,6 +115,53 @@ def trailing_holdout_split(days: DataFrame, as_of: str, months: int = HOLDOUT_MO
                     cutoff.alias("cutoff")))
 
 
+def _findings_to_date(days: DataFrame, located_findings: DataFrame, column: str, output: str) -> DataFrame:
+    """Per address and call day: how often each value of ``column`` was found so far that year.
+
+    Findings are first counted per address, day and value, so a year of an
+    address joins at most its call days to its inspection days.
+    """
+    found = (located_findings.select(*ADDRESS, "parcel", "inspection_date", "inspection_result", "violation").distinct()
+             .groupBy(*ADDRESS, "inspection_date", F.year("inspection_date").alias("_year"), F.col(column).alias("_value"))
+             .agg(F.count("*").alias("_n")))
+    calls = days.select(*ADDRESS, "call_date", F.year("call_date").alias("_year"))
+    return (calls.join(found, [*ADDRESS, "_year"]).filter(F.col("inspection_date") <= F.col("call_date"))
+            .groupBy(*ADDRESS, "call_date", "_value").agg(F.sum("_n").alias("_n"))
+            .groupBy(*ADDRESS, "call_date")
+            .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("_value", "_n")))).alias(output)))
+
+
+def address_day_features(calls: DataFrame, located_findings: DataFrame, profile: DataFrame, days: DataFrame,
+                         as_of: str, months: int = HOLDOUT_MONTHS) -> DataFrame:
+    """The modelling table: one row per address and call day, split into train and test.
+
+    ``codes`` are the day's non-fire call codes; the maps count the results and
+    violations of the year's inspections so far. An address without a call in a
+    split has one row there, with no date and nothing counted.
+    """
+    cutoff, end = holdout_window(as_of, months)
+    codes = (calls.filter(F.col("code").isNotNull() & ~F.col("code").startswith("1"))
+             .groupBy(*ADDRESS, "call_date").agg(F.sort_array(F.collect_set("code")).alias("codes")))
+    key = [*ADDRESS, "call_date"]
+    dated = (days.filter(F.col("call_date") <= end)
+             .select(*ADDRESS, F.when(F.col("call_date") <= cutoff, "train").otherwise("test").alias("split"),
+                     "call_date", F.col("fire").cast("int").alias("fire"))
+             .join(codes, key, "left")
+             .join(_findings_to_date(days, located_findings, "inspection_result", "result_counts"), key, "left")
+             .join(_findings_to_date(days, located_findings, "violation", "violation_counts"), key, "left"))
+    splits = F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split")
+    quiet = (profile.select(*ADDRESS, splits)
+             .join(dated.select(*ADDRESS, "split").distinct(), [*ADDRESS, "split"], "left_anti")
+             .withColumn("fire", F.lit(0)))
+    no_counts = F.create_map().cast("map<string,bigint>")
+    return (dated.unionByName(quiet, allowMissingColumns=True)
+            .select(*ADDRESS, "split", "call_date", "fire",
+                    F.coalesce("codes", F.array().cast("array<string>")).alias("codes"),
+                    F.coalesce("result_counts", no_counts).alias("result_counts"),
+                    F.coalesce("violation_counts", no_counts).alias("violation_counts"))
+            .join(profile, list(ADDRESS)))
+
+
 def address_year_history(calls: DataFrame, located_findings: DataFrame) -> DataFrame:
     """Per address and calendar year: calls, fire calls, first fire date and inspections.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .order import global_row_number
@@ -17,10 +17,10 @@ LOW_MASS_RATIO = 0.0001
 COUNT_MAPS = {"code_counts": "code=", "result_counts": "result=", "violation_counts": "token="}
 
 
-def count_features(panel: DataFrame) -> DataFrame:
-    """Panel count maps in long form: (area-year, feature, value)."""
-    parts = [panel.select(*AREA_YEAR, F.explode(m).alias("key", "value"))
-             .select(*AREA_YEAR, F.concat(F.lit(prefix), "key").alias("feature"), "value")
+def count_features(panel: DataFrame, *more: str) -> DataFrame:
+    """Panel count maps in long form: (area-year, columns named in ``more``, feature, value)."""
+    parts = [panel.select(*AREA_YEAR, *more, F.explode(m).alias("key", "value"))
+             .select(*AREA_YEAR, *more, F.concat(F.lit(prefix), "key").alias("feature"), "value")
              for m, prefix in COUNT_MAPS.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -28,20 +28,25 @@ def count_features(panel: DataFrame) -> DataFrame:
     return out
 
 
-def drop_low_mass_columns(panel: DataFrame, train_end: int = TRAIN_END,
-                          ratio: float = LOW_MASS_RATIO) -> DataFrame:
-    """Keep a count feature when its training total reaches rows x ratio.
+def kept_count_features(panel: DataFrame, train: Column, ratio: float = LOW_MASS_RATIO) -> DataFrame:
+    """Keep a count feature when its total over the training rows reaches their number x ratio.
 
-    Features are every key seen in any year; only training years add to the
-    totals and to the row count.
+    Features are every key seen in any row; only rows where ``train`` holds add
+    to the totals and to the row count.
     """
-    n_train = panel.filter(F.col("year") <= train_end).select(F.count("*")).scalar()
-    return (count_features(panel)
+    n_train = panel.filter(train).select(F.count("*")).scalar()
+    return (count_features(panel.withColumn("_train", train), "_train")
             .groupBy("feature")
-            .agg(F.sum(F.when(F.col("year") <= train_end, F.col("value")).otherwise(0)).cast("bigint").alias("total"))
+            .agg(F.sum(F.when(F.col("_train"), F.col("value")).otherwise(0)).cast("bigint").alias("total"))
             .select("feature", "total", (F.col("total") >= n_train * F.lit(ratio)).alias("kept")))
 
 
+def drop_low_mass_columns(panel: DataFrame, train_end: int = TRAIN_END,
+                          ratio: float = LOW_MASS_RATIO) -> DataFrame:
+    """Which count features of the panel occur often enough in the years up to ``train_end``."""
+    return kept_count_features(panel, F.col("year") <= train_end, ratio)
+
+
 def category_values(profile: DataFrame, columns=tuple(AREA_MODES)) -> DataFrame:
     """Profile categories in long form: (area, column, value), nulls left out."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])

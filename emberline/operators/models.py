@@ -1,55 +1,38 @@
-"""Tree classifiers on Spark MLlib, plus discrete AdaBoost built on Spark aggregates.
+"""Model designs, fits and scores on Spark.
 
-Design matrices are built from named feature expressions, so importances
-keep their names. Missing values are imputed with training means (boosted
-trees reject NaN). Every fit is seeded.
+Design matrices are built from named feature expressions, so importances keep
+their names; missing values take training means. A fit learns from a bounded
+number of labelled rows, chosen by a hash of their keys and put in key order,
+so it does not depend on how the data is laid out. Independent fits run as one
+Spark task each, and rows are scored where they are.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
+import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 30  # MLlib's deepest tree; stands for "no depth limit"
-
-
-@dataclass(frozen=True)
-class ForestPreset:
-    trees: int
-    depth: int | None = None
-    max_features: str = "sqrt"
-    seed: int = 42
-
-
-@dataclass(frozen=True)
-class BoostPreset:
-    trees: int = 1500
-    rate: float = 0.13
-    depth: int = 3
-    min_child_weight: float = 1.0
-    min_split_gain: float = 0.0
-    subsample: float = 1.0
-    column_share: str = "0.6"
-    seed: int = 27
+from .trees import BoostPreset, ForestPreset, Matrix, StumpPreset, Trees, fit_forest, joined
 
+# A model is fitted on at most this many labelled rows.
+MAX_FIT_ROWS = 10_000
+TREES_PER_TASK = 50
 
 # Forest presets: the feature sweep, the tuned default and the comparison run.
-FOREST_SWEEP = ForestPreset(trees=65, depth=None, max_features="sqrt")
-FOREST_CV = ForestPreset(trees=60, depth=10, max_features="sqrt")
+FOREST_SWEEP = ForestPreset(trees=65)
+FOREST_CV = ForestPreset(trees=60, depth=10)
 FOREST_LARGE = ForestPreset(trees=500, depth=10, max_features="log2")
-# Logistic boosting preset (rate 0.13, 1,500 trees of depth 3, 60% of columns, seed 27).
-BOOST_DEFAULT = BoostPreset()
-ADABOOST_ROUNDS = 1000
+BOOST_COMMERCIAL = BoostPreset()
+BOOST_COMPARISON = BoostPreset(depth=6, min_split_loss=0.0, column_share=1.0)
+STUMPS = StumpPreset()
 
 
 # ----------------------------------------------------------------- design
@@ -60,8 +43,7 @@ class Design:
 
     Categories are indexed on training rows with an extra slot for unseen or
     null values, which the encoder drops, so they encode as all zeros; the
-    vector stays sparse however many levels there are. ``selected`` keeps a
-    subset of slots (by position) through a ``VectorSlicer``.
+    vector stays sparse however many levels there are.
     """
     names: list[str]
     exprs: list[Column]
@@ -69,18 +51,12 @@ class Design:
     categories: list[str] = field(default_factory=list)
     indexer: object = None
     encoder: object = None
-    selected: list[int] | None = None
 
     @property
-    def all_names(self) -> list[str]:
+    def feature_names(self) -> list[str]:
         labels = self.indexer.labelsArray if self.indexer is not None else []
         return self.names + [f"{c}={v}" for c, ls in zip(self.categories, labels) for v in ls]
 
-    @property
-    def feature_names(self) -> list[str]:
-        names = self.all_names
-        return names if self.selected is None else [names[i] for i in self.selected]
-
     def assemble(self, df: DataFrame, keep=()) -> DataFrame:
         """Add an imputed ``features`` vector (named slots) to ``df``."""
         cols = [F.coalesce(e.cast("double"), F.lit(float(m) if m is not None else 0.0)).alias(f"_f{i}")
@@ -91,17 +67,9 @@ class Design:
         if self.categories:
             wide = self.encoder.transform(self.indexer.transform(wide))
             inputs += [f"_o{i}" for i in range(len(self.categories))]
-        out = VectorAssembler(inputCols=inputs, outputCol="_all" if self.selected is not None else "features",
-                              handleInvalid="keep").transform(wide)
-        if self.selected is not None:
-            out = VectorSlicer(inputCol="_all", outputCol="features", indices=self.selected).transform(out)
+        out = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(wide)
         return out.select(*keep, "features")
 
-    def subset(self, names) -> "Design":
-        wanted = set(names)
-        idx = [i for i, n in enumerate(self.all_names) if n in wanted]
-        return replace(self, selected=idx)
-
 
 def fit_design(train: DataFrame, named: list[tuple[str, Column]], impute=None,
                categories=()) -> Design:
@@ -129,225 +97,77 @@ def fit_design(train: DataFrame, named: list[tuple[str, Column]], impute=None,
                                 handleInvalid="keep", stringOrderType="alphabetAsc").fit(raw)
         encoder = OneHotEncoder(inputCols=[f"_i{i}" for i in range(len(cats))],
                                 outputCols=[f"_o{i}" for i in range(len(cats))],
-                                dropLast=True, handleInvalid="keep").fit(indexer.transform(raw))
+                                dropLast=True).fit(indexer.transform(raw))
     return Design(names, exprs, means, cats, indexer, encoder)
 
 
-# Label metadata declaring two classes, so a training split without any fire
-# still yields a two-slot probability vector.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
-
-
-def with_binary_label(df: DataFrame, c: str = "fire") -> DataFrame:
-    """Add a ``label`` column (0/1 of ``c``) that declares both classes to MLlib."""
-    return df.withColumn("label", F.col(c).cast("double")).withMetadata("label", BINARY_LABEL)
+# ----------------------------------------------------------------- fits and scores
 
+def _feature_rows(features: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
+    if isinstance(features, pa.ChunkedArray):
+        features = features.combine_chunks()
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), width)
 
-ROWS_PER_PARTITION = 200_000
 
+def training_matrix(frame: DataFrame, design: Design, keys: list[str], label: str = "fire",
+                    max_rows: int = MAX_FIT_ROWS) -> Matrix:
+    """Up to ``max_rows`` labelled rows of an assembled frame, in key order."""
+    chosen = frame.where(F.col(label).isNotNull()).select(
+        *keys, F.col(label).cast("double").alias("_y"), vector_to_array("features").alias("_x"))
+    rows = chosen.orderBy(F.xxhash64(*keys), *keys).limit(max_rows).orderBy(*keys).select("_x", "_y").toArrow()
+    return Matrix(_feature_rows(rows["_x"], len(design.feature_names)), rows["_y"].to_numpy())
 
-def sized_for_fitting(frame: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache a training frame with about ``rows_per_partition`` rows per partition.
 
-    Tree learners run several Spark jobs per tree level or boosting round; on
-    a small frame most of their time is task overhead, so it is packed into
-    few partitions, while a large frame keeps all of its partitions.
-    """
-    cached = frame.persist()
-    n = cached.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    if target >= cached.rdd.getNumPartitions():
-        return cached
-    packed = cached.coalesce(target).persist()
-    packed.count()
-    cached.unpersist()
-    return packed
-
-
-def probability_of_fire(df: DataFrame, col: str = "probability") -> Column:
-    return F.coalesce(F.get(vector_to_array(F.col(col)), 1), F.lit(0.0))
-
-
-# ----------------------------------------------------------------- MLlib fits
-
-def forest(preset: ForestPreset, label: str = "label") -> RandomForestClassifier:
-    return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=preset.trees,
-                                  maxDepth=preset.depth if preset.depth is not None else MAX_DEPTH,
-                                  featureSubsetStrategy=preset.max_features, seed=preset.seed,
-                                  maxBins=32)
+def fit_each(spark: SparkSession, fits: list[Callable[[], Trees]]) -> list[Trees]:
+    """Run independent fits, each in a Spark task of its own; models come back in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                yield pa.record_batch([[i], [pickle.dumps(fits[i]())]], ["fit", "model"])
 
+    if not fits:
+        return []
+    done = spark.range(0, len(fits), 1, len(fits)).mapInArrow(run, "fit long, model binary").collect()
+    return [pickle.loads(row.model) for row in sorted(done, key=lambda row: row.fit)]
 
-def boosted_trees(preset: BoostPreset, label: str = "label") -> GBTClassifier:
-    return GBTClassifier(labelCol=label, featuresCol="features", maxIter=preset.trees,
-                         stepSize=preset.rate, maxDepth=preset.depth,
-                         minInstancesPerNode=max(1, int(preset.min_child_weight)),
-                         minInfoGain=preset.min_split_gain, subsamplingRate=preset.subsample,
-                         featureSubsetStrategy=preset.column_share, seed=preset.seed,
-                         checkpointInterval=10, lossType="logistic")
 
+def fit_forests(spark: SparkSession, wanted: list[tuple[Matrix, ForestPreset, np.ndarray | None]]) -> list[Trees]:
+    """Fit several forests at once; large ones are grown in blocks of trees."""
+    def block(data: Matrix, preset: ForestPreset, columns: np.ndarray | None, first: int) -> Callable[[], Trees]:
+        return lambda: fit_forest(data, preset, columns, first, min(preset.trees, first + TREES_PER_TASK))
 
-def score_with(model, df: DataFrame, keep, threshold: float = 0.5, strict: bool = False) -> DataFrame:
-    """Fire probability and 0/1 prediction for each row of an assembled frame."""
-    out = model.transform(df).select(*keep, probability_of_fire(df).alias("risk_score"))
-    hit = F.col("risk_score") > threshold if strict else F.col("risk_score") >= threshold
-    return out.withColumn("fire_pred", hit.cast("int"))
+    blocks = [(i, block(*forest, first)) for i, forest in enumerate(wanted)
+              for first in range(0, forest[1].trees, TREES_PER_TASK)]
+    parts = fit_each(spark, [fit for _, fit in blocks])
+    return [joined([p for (j, _), p in zip(blocks, parts) if j == i]) for i in range(len(wanted))]
 
 
-def importances(model, names: list[str]) -> list[tuple[str, float]]:
-    """Named impurity importances of a fitted tree ensemble (sum to 1 when it splits)."""
-    vec = model.featureImportances.toArray() if names else []
-    return [(n, float(vec[i]) if i < len(vec) else 0.0) for i, n in enumerate(names)]
+def score_each(frame: DataFrame, design: Design, chances: Callable[[np.ndarray], np.ndarray], keep: list[str],
+               strict: bool = False) -> DataFrame:
+    """Score every row under several settings: ``keep``, setting (from 0), risk_score, fire_pred.
 
+    ``chances`` gives a probability per row and setting. ``strict`` predicts a
+    fire only above one half, not at it.
+    """
+    width = len(design.feature_names)
 
-def run_parallel(tasks, parallelism: int = 4):
-    """Run independent fits concurrently; Spark schedules their jobs side by side."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda t: t(), tasks))
+    @F.arrow_udf("array<double>")
+    def score(features: pa.Array) -> pa.Array:
+        found = chances(_feature_rows(features, width))
+        bounds = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel()))
 
+    scored = frame.select(*keep, F.posexplode(score(vector_to_array("features"))).alias("setting", "risk_score"))
+    hit = F.col("risk_score") > 0.5 if strict else F.col("risk_score") >= 0.5
+    return scored.withColumn("fire_pred", hit.cast("int"))
 
-# ----------------------------------------------------------------- AdaBoost
 
-@dataclass
-class Stump:
-    feature: int
-    split: int         # rows with bin <= split go left
-    left: int
-    right: int
-    alpha: float
+def score(frame: DataFrame, design: Design, model: Trees, keep: list[str], strict: bool = False) -> DataFrame:
+    """Fire probability and 0/1 prediction of every row of an assembled frame."""
+    return score_each(frame, design, lambda x: model.probability(x)[:, None], keep, strict).drop("setting")
 
 
-@dataclass
-class AdaBoostModel:
-    splits: list[list[float]]
-    stumps: list[Stump]
-
-    def bins(self, df: DataFrame, keep) -> DataFrame:
-        return _binned(df, self.splits, keep)
-
-    def score(self, df: DataFrame, keep, threshold: float = 0.5) -> DataFrame:
-        """Weighted share of fire votes; fire_pred = 1 when it is above ``threshold``."""
-        binned = self.bins(df, keep)
-        total = sum(s.alpha for s in self.stumps)
-        if not self.stumps or total <= 0:
-            score = F.lit(0.0)
-        else:
-            # One JSON literal, folded to a constant array by the optimizer, keeps
-            # the generated code small however many rounds the model has.
-            text = json.dumps([{"f": s.feature, "j": s.split, "l": float(s.left), "r": float(s.right),
-                                "a": float(s.alpha)} for s in self.stumps])
-            arr = F.from_json(F.lit(text), "array<struct<f:int,j:int,l:double,r:double,a:double>>")
-            vote = F.aggregate(arr, F.lit(0.0), lambda acc, s: acc + s["a"] * F.when(
-                F.element_at(F.col("_bins"), s["f"] + 1) <= s["j"], s["l"]).otherwise(s["r"]))
-            score = vote / F.lit(total)
-        out = binned.select(*keep, score.alias("risk_score"))
-        return out.withColumn("fire_pred", (F.col("risk_score") > threshold).cast("int"))
-
-
-def _binned(df: DataFrame, splits: list[list[float]], keep) -> DataFrame:
-    """Bin index per feature: the number of a feature's split points <= its value.
-
-    One higher-order expression over the feature array against a constant
-    array of split points, however many features there are.
-    """
-    points = F.from_json(F.lit(json.dumps([[float(v) for v in sp] for sp in splits])), "array<array<double>>")
-    bins = F.transform(vector_to_array("features"),
-                       lambda v, i: F.size(F.filter(F.element_at(points, i + 1), lambda t: t <= v)))
-    return df.select(*keep, bins.alias("_bins"))
-
-
-def _candidate_splits(train: DataFrame, n_features: int, max_bins: int) -> list[list[float]]:
-    """Per-feature split points from approximate quantiles (one pass)."""
-    arr = train.select(vector_to_array("features").alias("_x"))
-    cols = [f"_x{i}" for i in range(n_features)]
-    wide = arr.select(*[F.col("_x")[i].alias(c) for i, c in enumerate(cols)])
-    probs = [i / max_bins for i in range(1, max_bins)]
-    qs = wide.approxQuantile(cols, probs, 0.001)
-    return [sorted(set(float(v) for v in q)) for q in qs]
-
-
-def _bin_edges(spark, sizes) -> DataFrame:
-    """One row holding each feature's largest bin, so the encoder sees every bin."""
-    from pyspark.sql import Row
-    row = {"label": 0, "_bins": [int(n - 1) for n in sizes]}
-    row.update({f"_b{i}": float(n - 1) for i, n in enumerate(sizes)})
-    schema = "label int, _bins array<int>, " + ", ".join(f"_b{i} double" for i in range(len(sizes)))
-    return spark.createDataFrame([Row(**row)], schema)
-
-
-def fit_adaboost(train: DataFrame, rounds: int = ADABOOST_ROUNDS, label: str = "label",
-                 max_bins: int = 32, checkpoint_every: int = 10) -> AdaBoostModel:
-    """Discrete AdaBoost (SAMME, two classes) with depth-one trees.
-
-    Features are cut at approximate quantiles; each row's (feature, bin)
-    memberships are one sparse one-hot vector built once. Each round is a
-    single weighted vector sum per class (a partial aggregate; two vectors
-    of features x bins reach the driver), from which the Gini-best stump,
-    its error and its weight follow. Row weights
-    are then updated as a column expression; the lineage is cut by a
-    checkpoint every ``checkpoint_every`` rounds. Stops early when a stump
-    fits the weighted rows perfectly (or is no better than chance).
-    """
-    n_features = len(train.select("features").first()[0]) if train.head(1) else 0
-    splits = _candidate_splits(train, n_features, max_bins) if n_features else []
-    data = _binned(train.withColumn("label", F.col(label).cast("int")), splits, ["label"])
-    stumps: list[Stump] = []
-    width = max([len(sp) + 1 for sp in splits], default=1)
-    valid = np.zeros((n_features, width), dtype=bool)      # split j exists for feature f
-    for f, sp in enumerate(splits):
-        valid[f, :len(sp)] = True
-    # One-hot of every (feature, bin) as one sparse vector, built once: each
-    # round is then a single weighted vector sum per class.
-    sizes = [len(sp) + 1 for sp in splits]
-    cols = [F.element_at("_bins", i + 1).cast("double").alias(f"_b{i}") for i in range(n_features)]
-    wide = data.select("label", "_bins", *cols)
-    enc = OneHotEncoder(inputCols=[f"_b{i}" for i in range(n_features)],
-                        outputCols=[f"_o{i}" for i in range(n_features)], dropLast=False)
-    enc_model = enc.fit(wide.limit(0).unionByName(_bin_edges(wide.sparkSession, sizes)))
-    encoded = VectorAssembler(inputCols=[f"_o{i}" for i in range(n_features)], outputCol="_oh") \
-        .transform(enc_model.transform(wide))
-    data = encoded.select("label", "_bins", "_oh", F.lit(1.0).alias("_w")).checkpoint(eager=True).persist()
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    for r in range(rounds):
-        sums = data.groupBy("label").agg(Summarizer.sum(F.col("_oh"), F.col("_w")).alias("s")).collect()
-        if not sums:
-            break
-        w = np.zeros((n_features, 2, width))
-        for row in sums:
-            vec = row.s.toArray()
-            for f in range(n_features):
-                w[f, row.label, :sizes[f]] = vec[offsets[f]:offsets[f + 1]]
-        total = float(w[0].sum())
-        left = np.cumsum(w, axis=2)                         # weight with bin <= j, per class
-        right = left[:, :, -1:] - left
-        nl, nr = left.sum(axis=1), right.sum(axis=1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gl = nl * (1 - (left[:, 0] / nl) ** 2 - (left[:, 1] / nl) ** 2)
-            gr = nr * (1 - (right[:, 0] / nr) ** 2 - (right[:, 1] / nr) ** 2)
-        gini = np.where(valid & (nl > 0) & (nr > 0), gl + gr, np.inf)
-        if np.isfinite(gini).any():
-            f, j = np.unravel_index(np.argmin(gini), gini.shape)
-            cl, cr = int(left[f, 1, j] > left[f, 0, j]), int(right[f, 1, j] > right[f, 0, j])
-            err_w = left[f, 1 - cl, j] + right[f, 1 - cr, j]
-        else:
-            # No split separates anything: a constant stump predicting the majority.
-            f, j = 0, width
-            cl = cr = int(w[0, 1].sum() > w[0, 0].sum())
-            err_w = w[0, 1 - cl].sum()
-        f, j = int(f), int(j)
-        err = float(err_w) / total if total > 0 else 0.0
-        if err <= 0:
-            stumps.append(Stump(f, j, cl, cr, 1.0))
-            break
-        if err >= 0.5:
-            break
-        alpha = math.log((1 - err) / err)
-        stumps.append(Stump(f, j, cl, cr, alpha))
-        pred = F.when(F.element_at("_bins", f + 1) <= j, F.lit(cl)).otherwise(F.lit(cr))
-        z = (1 - err) + err * math.exp(alpha)
-        previous = data
-        data = data.withColumn("_w", F.col("_w") * F.when(pred != F.col("label"), F.lit(math.exp(alpha)))
-                               .otherwise(F.lit(1.0)) / F.lit(z))
-        if (r + 1) % checkpoint_every == 0:
-            data = data.checkpoint(eager=True).persist()
-            previous.unpersist()
-    return AdaBoostModel(splits, stumps)
+def importances(model: Trees, design: Design) -> list[tuple[str, float]]:
+    """Named impurity importances, which sum to 1 if any tree splits."""
+    names = design.feature_names
+    return list(zip(names, map(float, model.importances(len(names)))))

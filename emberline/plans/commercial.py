@@ -28,6 +28,15 @@ class CommercialInputs:
         return K.address_incident_days(self.calls, self.findings)
 
 
+    def day_features(self, as_of: str, months: int) -> DataFrame:
+        return K.address_day_features(self.calls, self.findings, self.profile, self.days(), as_of, months)
+
+
+def address_day_features(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Codes, inspections and profile per commercial address and call day, for training and test."""
+    return CommercialInputs(spark, root).day_features(as_of, months)
+
+
 def address_profile(spark: SparkSession, root: str) -> DataFrame:
     """Static profile per commercial address."""
     return CommercialInputs(spark, root).profile

@@ -1,86 +1,96 @@
-"""Commercial model jobs: boosted trees on address x call-day rows."""
+"""Commercial model jobs: boosted trees on address x call-day rows, and their publication."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import commercial as K
 from ..operators import evaluate as E
 from ..operators import models as M
+from ..operators import trees as T
+from ..operators.report import mean_band_by_dimension
 from ..session import table_path
 from ..sources.files import write_and_read, write_run_partition
 from .commercial import AS_OF, MONTHS, CommercialInputs
+from .publish import publish_address_scores
 
 ADDRESS = ["house_number", "street"]
+DAY = ADDRESS + ["call_date"]
 DAY_FEATURES = ["nonfire_calls", "distinct_codes", "inspections_to_date"]
-MEASURES = ["lot_area", "sale_price", "land_value", "building_value"]
+MEASURES = list(K.ADDRESS_MEANS)
 CATEGORIES = list(K.ADDRESS_MODES)
 
 
-def _days_with_profile(c: CommercialInputs) -> DataFrame:
-    return c.days().join(c.profile, ADDRESS)
-
-
 def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
-                      preset: M.BoostPreset = M.BOOST_DEFAULT) -> DataFrame:
+                      preset: T.BoostPreset = M.BOOST_COMMERCIAL) -> DataFrame:
     """Boosted-tree fire probabilities for the test address-days."""
     c = CommercialInputs(spark, root)
-    split = K.trailing_holdout_split(c.days(), as_of, months).select(*ADDRESS, "call_date", "split")
-    rows = split.join(_days_with_profile(c), ADDRESS + ["call_date"]).persist()
-    named = [(n, F.col(n)) for n in DAY_FEATURES + MEASURES]
-    design = M.fit_design(rows.filter(F.col("split") == "train"), named)
-    frame = M.sized_for_fitting(M.with_binary_label(design.assemble(rows, ADDRESS + ["call_date", "fire", "split"])))
-    model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
-    scored = M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"])
-    return scored.select(*ADDRESS, "call_date", "fire", "risk_score", "fire_pred")
+    cutoff, _ = K.holdout_window(as_of, months)
+    rows = write_and_read(spark, c.days().where(F.col("call_date").isNotNull()).join(c.profile, ADDRESS),
+                          table_path(spark, "address_days"))
+    train = F.col("call_date") <= cutoff
+    design = M.fit_design(rows.where(train), [(n, F.col(n)) for n in DAY_FEATURES + MEASURES])
+    frame = design.assemble(rows, DAY + ["fire"])
+    data = M.training_matrix(frame.where(train), design, DAY)
+    [model] = M.fit_each(spark, [lambda: T.fit_boosted_trees(data, preset)])
+    return M.score(frame.where(~train), design, model, DAY + ["fire"])
+
+
+def _seen(train: DataFrame, values: Column) -> list[str]:
+    """Values that occur in the training rows, in order."""
+    return [r.value for r in train.select(F.explode(values).alias("value")).distinct()
+            .where("value is not null").orderBy("value").collect()]
 
 
-def _code_day_counts(c: CommercialInputs) -> DataFrame:
-    """Non-fire codes called at each address and day, as a code -> count map."""
-    nonfire = c.calls.filter((F.col("fire") == 0) & F.col("code").isNotNull())
-    return (nonfire.groupBy(*ADDRESS, "call_date", "code").agg(F.count("*").cast("int").alias("n"))
-            .groupBy(*ADDRESS, "call_date")
-            .agg(F.map_from_entries(F.collect_list(F.struct("code", "n"))).alias("codes")))
+def day_design(train: DataFrame) -> M.Design:
+    """Profile measures and categories, and the codes, results and violations seen in training."""
+    named = [(n, F.col(n)) for n in MEASURES]
+    named += [(f"code={v}", F.array_contains("codes", v)) for v in _seen(train, F.col("codes"))]
+    for column, prefix in (("result_counts", "result"), ("violation_counts", "violation")):
+        named += [(f"{prefix}={v}", F.coalesce(F.col(column)[F.lit(v)], F.lit(0)))
+                  for v in _seen(train, F.map_keys(column))]
+    return M.fit_design(train, named, impute=MEASURES, categories=CATEGORIES)
 
 
 def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
-                     preset: M.BoostPreset = M.BOOST_DEFAULT, run_id: str | None = None) -> DataFrame:
+                     preset: T.BoostPreset = M.BOOST_COMMERCIAL, run_id: str | None = None) -> DataFrame:
     """The commercial run: scores for every address and test call day, with reports.
 
-    Overwrites the current scores, keeps a dated snapshot, logs one metrics
+    Writes the current scores and a dated snapshot of them, logs one metrics
     row for the run and writes the 50 most important features.
     """
-    run = run_id or dt.date.fromisoformat(as_of).strftime("%Y-%m-%d")
-    c = CommercialInputs(spark, root)
-    cutoff, end = K.holdout_window(as_of, months)
-    days = _days_with_profile(c).join(_code_day_counts(c), ADDRESS + ["call_date"], "left")
-    days = days.withColumn("split", F.when(F.col("call_date") <= cutoff, "train")
-                           .when(F.col("call_date") <= end, "test"))
-    missing = (K.missing_addresses(c.profile, c.all_calls, as_of, months)
-               .join(c.profile, ADDRESS)
-               .withColumn("distinct_codes", F.lit(0).cast("bigint"))
-               .withColumn("codes", F.create_map().cast("map<string,int>"))
-               .withColumn("split", F.lit("test")))
-    rows = days.unionByName(missing.select(*days.columns)).filter(F.col("split").isNotNull()).persist()
-    train = rows.filter(F.col("split") == "train")
-    codes = [r.code for r in train.select(F.explode(F.map_keys("codes")).alias("code"))
-             .distinct().orderBy("code").collect()]
-    named = [(n, F.col(n)) for n in DAY_FEATURES + MEASURES]
-    named += [(f"code={k}", F.coalesce(F.col("codes")[k], F.lit(0))) for k in codes]
-    design = M.fit_design(train, named, impute=DAY_FEATURES + MEASURES, categories=CATEGORIES)
-    keep = ADDRESS + ["call_date", "fire", "split"] + CATEGORIES
-    frame = M.sized_for_fitting(M.with_binary_label(design.assemble(rows, keep)))
-    model = M.boosted_trees(preset).fit(frame.filter(F.col("split") == "train"))
-    scored = (M.score_with(model, frame.filter(F.col("split") == "test"), ADDRESS + ["call_date", "fire"] + CATEGORIES)
-              .select(*ADDRESS, "call_date", F.col("fire").alias("label"), "fire_pred", "risk_score", *CATEGORIES))
+    run = run_id or dt.date.fromisoformat(as_of).isoformat()
+    rows = write_and_read(spark, CommercialInputs(spark, root).day_features(as_of, months),
+                          table_path(spark, "address_day_features"))
+    train = rows.where((F.col("split") == "train") & F.col("call_date").isNotNull())
+    design = day_design(train)
+    data = M.training_matrix(design.assemble(train, DAY + ["fire"]), design, DAY)
+    [model] = M.fit_each(spark, [lambda: T.fit_boosted_trees(data, preset)])
+    test = design.assemble(rows.where(F.col("split") == "test"), DAY + ["fire"] + CATEGORIES)
+    scored = M.score(test, design, model, DAY + ["fire"] + CATEGORIES).select(
+        *DAY, F.col("fire").alias("label"), "fire_pred", "risk_score", *CATEGORIES)
     scored = write_and_read(spark, scored, table_path(spark, "address_scores"))
     write_run_partition(scored, table_path(spark, "address_score_snapshots"), run)
+    cutoff, _ = K.holdout_window(as_of, months)
     metrics = E.run_metrics(E.confusion_matrix(scored, "label", "fire_pred")).withColumn("cutoff", cutoff)
     write_run_partition(metrics, table_path(spark, "run_metrics"), run)
-    top = E.top_k(spark.createDataFrame(M.importances(model, design.feature_names), "feature string, importance double"),
+    top = E.top_k(spark.createDataFrame(M.importances(model, design), "feature string, importance double"),
                   "importance", "feature", 50)
     write_run_partition(top, table_path(spark, "address_top_features"), run)
     return scored
+
+
+def publish_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
+                     preset: T.BoostPreset = M.BOOST_COMMERCIAL, run_id: str | None = None) -> DataFrame:
+    """Score every commercial address, publish its highest score and report on the published rows."""
+    run = run_id or dt.date.fromisoformat(as_of).isoformat()
+    scored = address_risk_run(spark, root, as_of, months, preset, run)
+    descriptors = {"muni_desc": "muni_desc", "use_desc": "use_desc", "state_desc": "class_desc"}
+    # An address has the same descriptors on all its days.
+    highest = scored.groupBy(*ADDRESS).agg(*[F.max(c).alias(c) for c in ("risk_score", *descriptors.values())])
+    published = publish_address_scores(spark, root, highest, descriptors)
+    write_run_partition(mean_band_by_dimension(published), table_path(spark, "published_report"), run)
+    return published

@@ -1,361 +1,308 @@
-"""Model jobs: residential forests and boosting on the panel, the commercial run.
+"""Residential model jobs: forests and boosting on the block group by year panel.
 
-Every fit sees only its training years; vocabularies, imputation means and
-feature selection are learned on training rows and applied unchanged to the
-rows being scored.
+Whatever is learned from the data (kept features, category levels, fill values,
+feature selection, tuning) comes from a fit's own training rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import itertools
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import evaluate as E
 from ..operators import features as X
 from ..operators import models as M
+from ..operators import trees as T
 from ..operators.selection import candidate_thresholds
 from ..session import table_path
 from ..sources.census import census_count_columns
-from ..sources.files import claim, write_and_read, write_run_partition
+from ..sources.files import write_and_read, write_run_partition
 from .residential import area_year_panel
 
-KEYS = ["tract", "block_group", "year"]
+KEYS = ["year", "tract", "block_group"]
 BASE_FEATURES = ["nonfire_calls", "inspections", "lien_amount", "liens_satisfied", "n_liens",
                  "lot_area", "sale_price", "building_value", "land_value"]
 CATEGORIES = ["muni_desc", "school_desc", "neigh_desc", "tax_desc", "owner_desc", "use_desc"]
 MAPS = {prefix: m for m, prefix in X.COUNT_MAPS.items()}
+SCORE_COLUMNS = ["tract", "block_group", "year", "fire", "risk_score", "fire_pred"]
 
-# Grid of the forest search: trees x depth (None = no limit) x feature sampling.
-GRID_TREES = (1, 10, 50, 60, 100, 500)
+# Grid of the forest search: depth (None = no limit) x feature sampling x trees.
 GRID_DEPTHS = (None, 3, 5, 10, 20)
 GRID_MAX_FEATURES = ("sqrt", "log2")
-PARALLELISM = 8
-
-
-# ----------------------------------------------------------------- materialised steps
-
-def _materialised(spark: SparkSession, name: str, key: str, compute, schema: T.StructType) -> list:
-    """Rows of a costly step, written once per input key in the session's shared folder.
-
-    The importance sweep and grid search behind several jobs depend only on
-    the input folder and their parameters, so a later job of the same
-    application reads the written table instead of refitting. Every fit is
-    seeded, so the stored rows are exactly what a refit would give.
-    """
-    path = table_path(spark, f"{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}")
-    if not _committed(spark, path):
-        rows = compute()
-        claim(spark, path)
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path).collect()
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table write at ``path`` completed (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+GRID_TREES = (1, 10, 50, 60, 100, 500)
+GRID_FOLDS = 3
+# Sweep models that are held, and score the validation rows, at a time.
+SWEEP_MODELS = 64
 
+IMPORTANCES = "feature string, importance double"
+RESULTS = ["tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "kappa", "hard_auc"]
 
-# ----------------------------------------------------------------- residential design
 
-def residential_design(panel: DataFrame, train_end: int) -> M.Design:
-    """Numeric, kept count and one-hot features, fitted on years <= train_end."""
-    train = panel.filter(F.col("year") <= train_end)
-    kept = [r.feature for r in X.drop_low_mass_columns(panel, train_end).filter("kept")
-            .orderBy("feature").collect()]
+def residential_design(panel: DataFrame, train: Column) -> M.Design:
+    """Numeric, kept count and one-hot features, learned on the rows where ``train`` holds."""
+    kept = [r.feature for r in X.kept_count_features(panel, train).where("kept").orderBy("feature").collect()]
     numeric = BASE_FEATURES + census_count_columns()
     named = [(c, F.col(c)) for c in numeric]
-    for feat in kept:
-        prefix, key = feat.split("=", 1)
-        named.append((feat, F.coalesce(F.col(MAPS[prefix + "="])[key], F.lit(0))))
-    return M.fit_design(train, named, impute=numeric, categories=CATEGORIES)
+    for feature in kept:
+        prefix, key = feature.split("=", 1)
+        named.append((feature, F.coalesce(F.col(MAPS[prefix + "="])[key], F.lit(0))))
+    return M.fit_design(panel.where(train), named, impute=numeric, categories=CATEGORIES)
 
 
 class ResidentialData:
-    """The written panel plus an assembled, cached design for one training horizon."""
+    """The written panel with features learned on the years up to ``train_end``."""
 
-    def __init__(self, spark: SparkSession, root: str, train_end: int = X.TRAIN_END):
-        self.spark = spark
-        self.root = root
-        self.train_end = train_end
+    def __init__(self, spark: SparkSession, root: str, train_end: int):
+        self.spark, self.train_end = spark, train_end
         self.panel = area_year_panel(spark, root)
-        self.design = residential_design(self.panel, train_end)
-
-    def frame(self, design: M.Design | None = None) -> DataFrame:
-        d = design or self.design
-        return M.sized_for_fitting(M.with_binary_label(d.assemble(self.panel, KEYS + ["fire"])))
+        self.design = residential_design(self.panel, F.col("year") <= train_end)
+        self.frame = self.design.assemble(self.panel, KEYS + ["fire"])
 
+    def until(self, year: int) -> T.Matrix:
+        return M.training_matrix(self.frame.where(F.col("year") <= year), self.design, KEYS)
 
-def _fit_forest(frame: DataFrame, preset: M.ForestPreset, train_years, test_years):
-    train = frame.filter(F.col("year").between(*train_years))
-    test = frame.filter(F.col("year").between(*test_years))
-    model = M.forest(preset).fit(train)
-    return model, M.score_with(model, test, KEYS + ["fire"])
+    def score(self, model: T.Trees, year: int, strict: bool = False) -> DataFrame:
+        return M.score(self.frame.where(F.col("year") == year), self.design, model, KEYS + ["fire"],
+                       strict).select(SCORE_COLUMNS)
 
 
-def fit_random_forest(spark: SparkSession, root: str, preset: M.ForestPreset = M.FOREST_LARGE,
+def fit_random_forest(spark: SparkSession, root: str, preset: T.ForestPreset = M.FOREST_LARGE,
                       train_end: int = X.VALIDATE_END, test_year: int = X.TEST_END) -> DataFrame:
     """Forest fire probabilities for the test year's block groups."""
     data = ResidentialData(spark, root, train_end)
-    _, scored = _fit_forest(data.frame(), preset, (0, train_end), (test_year, test_year))
-    return scored.select("tract", "block_group", "year", "fire", "risk_score", "fire_pred")
+    [model] = M.fit_forests(spark, [(data.until(train_end), preset, None)])
+    return data.score(model, test_year)
 
 
-def fit_adaboost(spark: SparkSession, root: str, rounds: int = M.ADABOOST_ROUNDS,
+def fit_adaboost(spark: SparkSession, root: str, preset: T.StumpPreset = M.STUMPS,
                  train_end: int = X.VALIDATE_END, test_year: int = X.TEST_END) -> DataFrame:
     """Discrete AdaBoost (stumps) predictions for the test year's block groups."""
     data = ResidentialData(spark, root, train_end)
-    frame = data.frame()
-    model = M.fit_adaboost(frame.filter(F.col("year") <= train_end), rounds)
-    scored = model.score(frame.filter(F.col("year") == test_year), KEYS + ["fire"])
-    return scored.select("tract", "block_group", "year", "fire", "risk_score", "fire_pred")
+    rows = data.until(train_end)
+    [model] = M.fit_each(spark, [lambda: T.fit_stumps(rows, preset)])
+    return data.score(model, test_year, strict=True)
 
 
-def _importance_frame(spark: SparkSession, pairs) -> DataFrame:
-    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-    return spark.createDataFrame(pairs, schema)
+# ----------------------------------------------------------------- selection and tuning
 
+@dataclass
+class Selection:
+    """Importances on the training years, the sweep over them, and the features it chose."""
 
-IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
-                                  T.StructField("importance", T.DoubleType())])
+    importances: list[tuple[str, float]]
+    sweep: DataFrame
+    columns: np.ndarray
 
 
-def _importances(data: ResidentialData, train_end: int):
-    def compute():
-        model = M.forest(M.FOREST_SWEEP).fit(data.frame().filter(F.col("year") <= train_end))
-        return M.importances(model, data.design.feature_names)
+def _importances(data: ResidentialData, rows: T.Matrix, preset: T.ForestPreset) -> list[tuple[str, float]]:
+    [model] = M.fit_forests(data.spark, [(rows, preset, None)])
+    return M.importances(model, data.design)
 
-    key = f"{data.root}|{train_end}|{M.FOREST_SWEEP}"
-    rows = _materialised(data.spark, "importances", key, compute, IMPORTANCE_SCHEMA)
-    order = {n: i for i, n in enumerate(data.design.feature_names)}
-    return sorted(((r.feature, r.importance) for r in rows), key=lambda p: order.get(p[0], len(order)))
 
-
-def feature_importance(spark: SparkSession, root: str, train_end: int = X.TRAIN_END) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
+                       preset: T.ForestPreset = M.FOREST_SWEEP) -> DataFrame:
     """Named impurity importances of the sweep forest fitted on training years."""
     data = ResidentialData(spark, root, train_end)
-    return _importance_frame(spark, _importances(data, train_end))
-
-
-def _metrics_row(scored: DataFrame) -> dict:
-    row = E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred")).first()
-    return row.asDict()
-
-
-def _sweep(data: ResidentialData, imps, train_end: int, validate_year: int):
-    cands = candidate_thresholds(_importance_frame(data.spark, imps)).orderBy("position").collect()
-
-    def task(c):
-        def run():
-            names = [n for n, v in imps if v >= c.threshold]
-            design = data.design.subset(names)
-            frame = M.with_binary_label(design.assemble(data.panel, KEYS + ["fire"]))
-            _, scored = _fit_forest(frame, M.FOREST_SWEEP, (0, train_end), (validate_year, validate_year))
-            m = _metrics_row(scored)
-            return (float(c.threshold), c.feature, len(names), m["accuracy"], m["kappa"], m["hard_auc"],
-                    m["recall"], m["precision"], m["f1"])
-        return run
+    return spark.createDataFrame(_importances(data, data.until(train_end), preset), IMPORTANCES)
 
-    key = f"{data.root}|{train_end}|{validate_year}|{M.FOREST_SWEEP}"
-    return _materialised(data.spark, "sweep", key,
-                         lambda: M.run_parallel([task(c) for c in cands], PARALLELISM), SWEEP_SCHEMA)
 
+def select_features(data: ResidentialData, rows: T.Matrix, validate_year: int, run_id: str,
+                    preset: T.ForestPreset = M.FOREST_SWEEP) -> Selection:
+    """Refit a forest per importance threshold and keep the features with the best F1.
 
-SWEEP_SCHEMA = T.StructType([
-    T.StructField("threshold", T.DoubleType()), T.StructField("last_feature", T.StringType()),
-    T.StructField("n_features", T.IntegerType()), T.StructField("accuracy", T.DoubleType()),
-    T.StructField("kappa", T.DoubleType()), T.StructField("hard_auc", T.DoubleType()),
-    T.StructField("recall", T.DoubleType()), T.StructField("precision", T.DoubleType()),
-    T.StructField("f1", T.DoubleType())])
-
-
-def _run_id() -> str:
-    return dt.date.today().strftime("%Y-%m-%d")
+    The sweep is stored as the run's snapshot. Without any defined F1 all
+    features stay.
+    """
+    spark = data.spark
+    found = _importances(data, rows, preset)
+    weights = np.array([v for _, v in found])
+    candidates = candidate_thresholds(spark.createDataFrame(found, IMPORTANCES)).orderBy("position").collect()
+    chosen = [np.flatnonzero(weights >= c.threshold) for c in candidates]
+    frame = data.frame.where(F.col("year") == validate_year)
+    counted = []
+    for start in range(0, len(candidates), SWEEP_MODELS):
+        models = M.fit_forests(spark, [(rows, preset, columns) for columns in chosen[start:start + SWEEP_MODELS]])
+        scored = M.score_each(frame, data.design, lambda x, models=models: np.stack(
+            [m.probability(x) for m in models], axis=1), ["fire"])
+        counted += [(start + r.setting, r.tn, r.fp, r.fn, r.tp) for r in
+                    E.confusion_matrix(scored, "fire", "fire_pred", ["setting"]).collect()]
+    counts = spark.createDataFrame(counted, "setting int, tn long, fp long, fn long, tp long")
+    settings = spark.createDataFrame(
+        [(i, float(c.threshold), c.feature, len(columns)) for i, (c, columns) in enumerate(zip(candidates, chosen))],
+        "setting int, threshold double, last_feature string, n_features int")
+    sweep = E.run_metrics(counts).join(settings, "setting").select(
+        "threshold", "last_feature", "n_features", "accuracy", "kappa", "hard_auc", "recall", "precision", "f1")
+    sweep = write_run_partition(sweep, table_path(spark, "feature_sweep"), run_id)
+    best = E.best_row(sweep, "f1", "threshold").first()
+    return Selection(found, sweep, np.flatnonzero(weights >= (best.threshold if best else 0.0)))
+
+
+def tune_forest(data: ResidentialData, columns: np.ndarray) -> DataFrame:
+    """F1 of every grid setting over expanding yearly folds of the training years.
+
+    Per fold and feature sampling one forest of the largest size is grown in
+    full. Smaller forests are its first trees, shallower ones the values its
+    nodes hold at that depth.
+    """
+    spark = data.spark
+    folds = X.expanding_folds(data.frame.where(F.col("year") <= data.train_end), GRID_FOLDS, "period")
+    settings = list(product(GRID_DEPTHS, GRID_MAX_FEATURES, GRID_TREES))
+
+    def chances(models: list[T.Trees], x: np.ndarray) -> np.ndarray:
+        # (depths, samplings, rows, trees), then the mean over the first trees of each size.
+        values = np.stack([m.values_at(x, GRID_DEPTHS) for m in models], axis=1)
+        sizes = np.stack([values[..., :n].mean(axis=-1) for n in GRID_TREES], axis=2)
+        return np.moveaxis(sizes, -1, 0).reshape(len(x), len(settings))
+
+    parts = []
+    for fold in range(GRID_FOLDS):
+        part = folds.where(F.col("fold") == fold)
+        rows = M.training_matrix(part.where("role = 'train'"), data.design, KEYS)
+        models = M.fit_forests(spark, [(rows, T.ForestPreset(max(GRID_TREES), None, m), columns)
+                                       for m in GRID_MAX_FEATURES])
+        scored = M.score_each(part.where("role = 'test'"), data.design,
+                              lambda x, models=models: chances(models, x), ["fold", "fire"])
+        parts.append(E.confusion_matrix(scored, "fire", "fire_pred", ["fold", "setting"]))
+    named = spark.createDataFrame([(i, *s) for i, s in enumerate(settings)],
+                                  "setting int, depth int, max_features string, trees int")
+    results = E.run_metrics(reduce(DataFrame.unionByName, parts)).select("setting", "f1")
+    summary = E.summarize_folds(results, ["setting"]).join(named, "setting").select(
+        "trees", "depth", "max_features", "mean_f1", "f1_2sd", "best")
+    return write_and_read(spark, summary, table_path(spark, "grid_search"))
+
+
+def _run_id(run_id: str | None) -> str:
+    return run_id or dt.date.today().isoformat()
 
 
 def feature_threshold_sweep(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
                             validate_year: int = X.VALIDATE_END, run_id: str | None = None) -> DataFrame:
     """Validation metrics of a small forest refitted for each importance threshold."""
     data = ResidentialData(spark, root, train_end)
-    rows = _sweep(data, _importances(data, train_end), train_end, validate_year)
-    df = spark.createDataFrame(rows, SWEEP_SCHEMA)
-    path = table_path(spark, "feature_sweep")
-    write_run_partition(df, path, run_id or _run_id())
-    return spark.read.parquet(path).filter(F.col("run_id").cast("string") == (run_id or _run_id())).drop("run_id")
-
-
-def _chosen_features(data: ResidentialData, imps, train_end: int, validate_year: int) -> list[str]:
-    rows = _sweep(data, imps, train_end, validate_year)
-    ok = [r for r in rows if r[8] is not None]
-    if not ok:
-        return data.design.feature_names
-    best = sorted(ok, key=lambda r: (-r[8], r[0]))[0]
-    return [n for n, v in imps if v >= best[0]]
-
-
-GRID_SCHEMA = T.StructType([
-    T.StructField("trees", T.IntegerType()), T.StructField("depth", T.IntegerType()),
-    T.StructField("max_features", T.StringType()), T.StructField("fold", T.IntegerType()),
-    T.StructField("f1", T.DoubleType())])
-
-
-def _grid(data: ResidentialData, design: M.Design, train_end: int, k: int = 3) -> DataFrame:
-    spark = data.spark
-    frame = M.with_binary_label(design.assemble(data.panel.filter(F.col("year") <= train_end), KEYS + ["fire"]))
-    folds = M.sized_for_fitting(X.expanding_folds(frame, k, "period"))
-    settings = [(t, d, mf) for d, mf, t in itertools.product(GRID_DEPTHS, GRID_MAX_FEATURES, GRID_TREES)]
-
-    def task(t, d, mf, fold):
-        def run():
-            part = folds.filter(F.col("fold") == fold)
-            model = M.forest(M.ForestPreset(t, d, mf)).fit(part.filter(F.col("role") == "train"))
-            scored = M.score_with(model, part.filter(F.col("role") == "test"), ["fire"])
-            f1 = _metrics_row(scored)["f1"]
-            return (t, d, mf, fold, f1)
-        return run
-
-    key = "|".join([data.root, str(train_end), str(k), str(settings),
-                    hashlib.sha1("\n".join(design.feature_names).encode()).hexdigest()])
-    rows = _materialised(spark, "grid", key, lambda: M.run_parallel(
-        [task(t, d, mf, fold) for (t, d, mf) in settings for fold in range(k)], PARALLELISM), GRID_SCHEMA)
-    results = spark.createDataFrame(rows, GRID_SCHEMA)
-    order = {s: i for i, s in enumerate(settings)}
-    summary = E.summarize_folds(results, ["trees", "depth", "max_features"])
-    ranked = sorted(summary.collect(), key=lambda r: (-(r.mean_f1 or 0.0), order[(r.trees, r.depth, r.max_features)]))
-    best = ranked[0]
-    return (summary.drop("best")
-            .withColumn("best", (F.col("trees") == best.trees) & F.col("depth").eqNullSafe(best.depth)
-                        & (F.col("max_features") == best.max_features)))
+    return select_features(data, data.until(train_end), validate_year, _run_id(run_id)).sweep
 
 
 def grid_search(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
-                validate_year: int = X.VALIDATE_END) -> DataFrame:
+                validate_year: int = X.VALIDATE_END, run_id: str | None = None) -> DataFrame:
     """Forest size, depth and feature sampling tuned by F1 on three expanding yearly folds."""
     data = ResidentialData(spark, root, train_end)
-    imps = _importances(data, train_end)
-    design = data.design.subset(_chosen_features(data, imps, train_end, validate_year))
-    out = _grid(data, design, train_end)
-    return write_and_read(spark, out, table_path(spark, "grid_search")) \
-        .select("trees", "depth", "max_features", "mean_f1", "f1_2sd", "best")
+    chosen = select_features(data, data.until(train_end), validate_year, _run_id(run_id))
+    return tune_forest(data, chosen.columns)
+
+
+@dataclass
+class TunedRun:
+    model: T.Trees
+    settings: T.ForestPreset
+    importances: list[tuple[str, float]]
+    scored: DataFrame
 
 
-def _refit(data: ResidentialData, design: M.Design, best, train_end: int, test_year: int):
-    frame = M.with_binary_label(design.assemble(data.panel, KEYS + ["fire"]))
-    preset = M.ForestPreset(best.trees, best.depth, best.max_features)
-    return _fit_forest(frame, preset, (0, train_end), (test_year, test_year))
+def _tuned_run(data: ResidentialData, validate_end: int, test_year: int, run_id: str) -> TunedRun:
+    """Select, tune, refit on training and validation years, and score the test year."""
+    chosen = select_features(data, data.until(data.train_end), validate_end, run_id)
+    best = tune_forest(data, chosen.columns).where("best").first()
+    preset = T.ForestPreset(best.trees, best.depth, best.max_features)
+    [model] = M.fit_forests(data.spark, [(data.until(validate_end), preset, chosen.columns)])
+    return TunedRun(model, preset, M.importances(model, data.design), data.score(model, test_year))
 
 
 def refit_and_test(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
-                   validate_end: int = X.VALIDATE_END, test_year: int = X.TEST_END) -> DataFrame:
-    """Tuned forest refitted on train plus validation years; test-year metrics."""
-    data = ResidentialData(spark, root, train_end)
-    imps = _importances(data, train_end)
-    design = data.design.subset(_chosen_features(data, imps, train_end, validate_end))
-    best = _grid(data, design, train_end).filter("best").first()
-    _, scored = _refit(data, design, best, validate_end, test_year)
-    m = E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred"))
-    return m.select(F.lit(best.trees).alias("trees"), F.lit(best.depth).cast("int").alias("depth"),
-                    F.lit(best.max_features).alias("max_features"), "tn", "fp", "fn", "tp",
-                    "accuracy", "precision", "recall", "f1", "kappa", "hard_auc")
-
-
-def cross_validated_scores(spark: SparkSession, root: str, k: int = 7,
-                           train_end: int = X.TRAIN_END) -> DataFrame:
-    """Held-out forest probabilities on seven expanding row folds of the training panel."""
-    data = ResidentialData(spark, root, train_end)
-    frame = data.frame().filter(F.col("year") <= train_end)
-    folds = M.sized_for_fitting(X.expanding_folds(frame, k, "row"))
+                   validate_end: int = X.VALIDATE_END, test_year: int = X.TEST_END,
+                   run_id: str | None = None) -> DataFrame:
+    """Tuned forest refitted on train plus validation years; test-year metrics and report."""
+    run = _run_id(run_id)
+    tuned = _tuned_run(ResidentialData(spark, root, train_end), validate_end, test_year, run)
+    write_run_partition(E.classification_report(tuned.scored, "fire", "fire_pred"),
+                        table_path(spark, "area_classification_report"), run)
+    return E.run_metrics(E.confusion_matrix(tuned.scored, "fire", "fire_pred")).select(
+        F.lit(tuned.settings.trees).alias("trees"), F.lit(tuned.settings.depth).cast("int").alias("depth"),
+        F.lit(tuned.settings.max_features).alias("max_features"), *RESULTS)
 
-    def task(fold):
-        def run():
-            part = folds.filter(F.col("fold") == fold)
-            model = M.forest(M.FOREST_CV).fit(part.filter(F.col("role") == "train"))
-            return M.score_with(model, part.filter(F.col("role") == "test"), ["fold"] + KEYS + ["fire"])
-        return run
 
-    parts = M.run_parallel([task(i) for i in range(k)], PARALLELISM)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("fold").cast("int"), "tract", "block_group", "year", "fire", "risk_score")
+def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
+                  validate_end: int = X.VALIDATE_END, test_year: int = X.TEST_END,
+                  run_id: str | None = None) -> DataFrame:
+    """The residential run: panel, feature sweep, grid search, refit, reports and scores.
 
+    Writes the panel (by year), the sweep snapshot, the grid summary, the test
+    metrics and classification report, the top 50 importances and the scores.
+    """
+    run = _run_id(run_id)
+    tuned = _tuned_run(ResidentialData(spark, root, train_end), validate_end, test_year, run)
+    scored = write_and_read(spark, tuned.scored.select("tract", "block_group", "year", "fire", "fire_pred",
+                                                       "risk_score"), table_path(spark, "area_scores"))
+    reports = {
+        "area_test_metrics": E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred")),
+        "area_classification_report": E.classification_report(scored, "fire", "fire_pred"),
+        "area_top_features": E.top_k(spark.createDataFrame(tuned.importances, IMPORTANCES), "importance", "feature", 50),
+    }
+    for name, report in reports.items():
+        write_run_partition(report, table_path(spark, name), run)
+    return scored
 
-def residential_cv_roc(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
-    """Mean ROC curve with a band and AUCs over the seven cross-validation folds."""
-    scored = cross_validated_scores(spark, root, k)
-    scored = write_and_read(spark, scored, table_path(spark, "cv_scores"))
-    curve = E.roc_curve(scored, "fire", "risk_score", by=["fold"])
-    return E.mean_roc(E.interpolate_curve(curve, by=["fold"]), E.roc_auc(curve, by=["fold"]))
 
+# ----------------------------------------------------------------- cross-validation and history
 
-COMPARISON_MODELS = ("random_forest", "adaboost", "boosted_trees")
+def _score_parts(parts: list[tuple[DataFrame, Column, Column]], preset: T.ForestPreset, keep: list[str]) -> DataFrame:
+    """For each (rows, train, test): fit features and forest on its train rows, score its test rows.
 
+    The features of several parts are learned side by side.
+    """
+    def learn(part: tuple[DataFrame, Column, Column]) -> tuple[M.Design, DataFrame, T.Matrix]:
+        rows, train, test = part
+        design = residential_design(rows, train)
+        return design, design.assemble(rows.where(test), keep), M.training_matrix(
+            design.assemble(rows.where(train), KEYS + ["fire"]), design, KEYS)
 
-def model_comparison(spark: SparkSession, root: str, train_end: int = X.VALIDATE_END,
-                     test_year: int = X.TEST_END,
-                     forest_preset: M.ForestPreset = M.FOREST_LARGE,
-                     rounds: int = M.ADABOOST_ROUNDS,
-                     boost: M.BoostPreset = M.BoostPreset(trees=1500, rate=0.13, seed=27, depth=6,
-                                                          column_share="all")) -> DataFrame:
-    """Forest, AdaBoost and boosted trees trained on the same years, one metric row each."""
-    data = ResidentialData(spark, root, train_end)
-    frame = data.frame()
-    train = frame.filter(F.col("year") <= train_end)
-    test = frame.filter(F.col("year") == test_year)
-    keep = KEYS + ["fire"]
+    with ThreadPoolExecutor(4) as pool:
+        learned = list(pool.map(learn, parts))
+    models = M.fit_forests(parts[0][0].sparkSession, [(matrix, preset, None) for _, _, matrix in learned])
+    return reduce(DataFrame.unionByName, [M.score(frame, design, model, keep)
+                                          for (design, frame, _), model in zip(learned, models)])
 
-    def rf():
-        return M.score_with(M.forest(forest_preset).fit(train), test, keep)
 
-    def ada():
-        return M.fit_adaboost(train, rounds).score(test, keep)
+def cross_validated_scores(spark: SparkSession, root: str, k: int = 7, train_end: int = X.TRAIN_END,
+                           preset: T.ForestPreset = M.FOREST_CV) -> DataFrame:
+    """Held-out forest probabilities on expanding row folds of the training panel."""
+    panel = area_year_panel(spark, root).where(F.col("year") <= train_end)
+    folds = write_and_read(spark, X.expanding_folds(panel, k, "row"), table_path(spark, "panel_folds"))
+    parts = [(folds.where(F.col("fold") == i), F.col("role") == "train", F.col("role") == "test") for i in range(k)]
+    return _score_parts(parts, preset, ["fold", *KEYS, "fire"]).select(
+        F.col("fold").cast("int"), "tract", "block_group", "year", "fire", "risk_score")
 
-    def gbt():
-        return M.score_with(M.boosted_trees(boost).fit(train), test, keep)
 
-    scored = M.run_parallel([rf, ada, gbt], 3)
-    rows = None
-    for name, s in zip(COMPARISON_MODELS, scored):
-        m = E.run_metrics(E.confusion_matrix(s, "fire", "fire_pred")).select(F.lit(name).alias("model"), "*")
-        rows = m if rows is None else rows.unionByName(m)
-    return rows.select("model", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
-                       "kappa", "hard_auc")
+def residential_cv_roc(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    """Mean ROC curve with a band and AUCs over the cross-validation folds."""
+    scored = write_and_read(spark, cross_validated_scores(spark, root, k), table_path(spark, "cv_scores"))
+    curve = E.roc_curve(scored, "fire", "risk_score", by=["fold"])
+    return E.mean_roc(E.interpolate_curve(curve, by=["fold"]), E.roc_auc(curve, by=["fold"]))
 
 
-def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
-                  validate_end: int = X.VALIDATE_END, test_year: int = X.TEST_END,
-                  run_id: str | None = None) -> DataFrame:
-    """The residential run: panel, feature sweep, grid search, refit, reports and scores.
+def area_year_scores_history(spark: SparkSession, root: str, first_year: int = 2008, last_year: int = 2017,
+                             preset: T.ForestPreset = M.FOREST_CV) -> DataFrame:
+    """Each year's block groups scored by a forest fitted on all earlier years."""
+    panel = area_year_panel(spark, root, first_year, last_year)
+    parts = [(panel, F.col("year") < year, F.col("year") == year) for year in range(first_year + 1, last_year + 1)]
+    return _score_parts(parts, preset, KEYS + ["fire"]).select(SCORE_COLUMNS)
 
-    Writes the panel (by year), the sweep snapshot, the grid summary, the test
-    metrics and classification report, the top 50 importances and the scores.
-    """
-    run = run_id or _run_id()
+
+def model_comparison(spark: SparkSession, root: str, train_end: int = X.VALIDATE_END, test_year: int = X.TEST_END,
+                     forest: T.ForestPreset = M.FOREST_LARGE, stumps: T.StumpPreset = M.STUMPS,
+                     boost: T.BoostPreset = M.BOOST_COMPARISON) -> DataFrame:
+    """Forest, AdaBoost and boosted trees trained on the same years, one metric row each."""
     data = ResidentialData(spark, root, train_end)
-    imps = _importances(data, train_end)
-    sweep = spark.createDataFrame(_sweep(data, imps, train_end, validate_end), SWEEP_SCHEMA)
-    write_run_partition(sweep, table_path(spark, "feature_sweep"), run)
-    ok = [r for r in sweep.collect() if r.f1 is not None]
-    chosen = data.design.feature_names
-    if ok:
-        best_t = sorted(ok, key=lambda r: (-r.f1, r.threshold))[0].threshold
-        chosen = [n for n, v in imps if v >= best_t]
-    design = data.design.subset(chosen)
-    grid = write_and_read(spark, _grid(data, design, train_end), table_path(spark, "grid_search"))
-    best = grid.filter("best").first()
-    model, scored = _refit(data, design, best, validate_end, test_year)
-    scored = write_and_read(spark, scored.select("tract", "block_group", "year", "fire", "fire_pred", "risk_score"),
-                            table_path(spark, "area_scores"))
-    metrics = E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred"))
-    write_run_partition(metrics, table_path(spark, "area_test_metrics"), run)
-    write_run_partition(E.classification_report(scored, "fire", "fire_pred"),
-                        table_path(spark, "area_classification_report"), run)
-    top = E.top_k(_importance_frame(spark, M.importances(model, design.feature_names)), "importance", "feature", 50)
-    write_run_partition(top, table_path(spark, "area_top_features"), run)
-    return scored
+    rows = data.until(train_end)
+    models = dict(zip(("random_forest", "adaboost", "boosted_trees"), M.fit_each(spark, [
+        lambda: T.fit_forest(rows, forest), lambda: T.fit_stumps(rows, stumps),
+        lambda: T.fit_boosted_trees(rows, boost)])))
+    scored = reduce(DataFrame.unionByName, [data.score(model, test_year, strict=name == "adaboost").withColumn(
+        "model", F.lit(name)) for name, model in models.items()])
+    return E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred", ["model"])).select("model", *RESULTS)

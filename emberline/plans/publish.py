@@ -30,25 +30,24 @@ METRICS_COLUMNS = ("run_id", "cutoff", "tn", "fp", "fn", "tp", "accuracy", "prec
                    "recall", "f1", "kappa", "hard_auc")
 
 
-def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
-    """Publish address scores: overwrite the published CSV table and read it back.
+def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame,
+                           descriptors: dict[str, str] | None = None) -> DataFrame:
+    """Publish address scores as the new version of the CSV table and read it back.
 
-    ``scores`` has house_number, street and risk_score.
+    ``scores`` has house_number, street and risk_score, and the columns that
+    ``descriptors`` maps published columns to.
     """
     s = Sources(spark, root)
     commercial = clean_assessments_commercial(s.raw.assessments, extra_columns=("propertycity",))
-    df = R.publish_scores(scores, commercial, s.raw.parcels)
-    out = table_path(spark, "published_scores")
-    write_csv(df, out)
-    return read_csv(spark, out, PUBLISHED_SCHEMA)
+    df = R.publish_scores(scores, commercial, s.raw.parcels, descriptors=descriptors)
+    return read_csv(spark, write_csv(df, table_path(spark, "published_scores")), PUBLISHED_SCHEMA)
 
 
 def export_filtered_scores(spark: SparkSession, published: DataFrame,
                            band_range=R.BAND_RANGE, facets: dict | None = None) -> DataFrame:
     """Export the dashboard's filtered rows as one headered CSV folder; read back."""
     rows = R.dashboard_filter(R.with_band(published), band_range, facets)
-    out = table_path(spark, "filtered_export")
-    write_csv(rows.select(*[f.name for f in EXPORT_SCHEMA.fields]), out)
+    out = write_csv(rows.select(*EXPORT_SCHEMA.names), table_path(spark, "filtered_export"))
     return read_csv(spark, out, EXPORT_SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder of tables: state and outputs under the shared folder."""
+"""Streaming jobs over a folder of tables: each keeps its table and progress per folder."""
 
 from __future__ import annotations
 
@@ -9,30 +9,32 @@ from ..sources.tables import read_table, table_location
 from ..streaming import jobs as S
 
 
-def _paths(spark: SparkSession, name: str):
-    return table_path(spark, f"{name}/table"), table_path(spark, f"{name}/checkpoint")
+def _paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Table and progress of a stream over one input folder, so a later process goes on with it."""
+    place = table_path(spark, name, root)
+    return f"{place}/table", f"{place}/checkpoint"
 
 
 def stream_incident_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated cleaned calls kept current by a stream over the call rows."""
-    out, cp = _paths(spark, "stream_incident_dedup")
+    out, cp = _paths(spark, "stream_incident_dedup", root)
     return S.dedup_calls(spark, table_location(root, "incidents"), out, cp)
 
 
 def stream_incident_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per-address daily call counts maintained by a stream."""
-    out, cp = _paths(spark, "stream_incident_daily_rollup")
+    out, cp = _paths(spark, "stream_incident_daily_rollup", root)
     return S.daily_rollup(spark, table_location(root, "incidents"), out, cp)
 
 
 def stream_area_year_labels(spark: SparkSession, root: str) -> DataFrame:
     """Block-group x year labels maintained by a stream through static crosswalks."""
-    out, cp = _paths(spark, "stream_area_year_labels")
+    out, cp = _paths(spark, "stream_area_year_labels", root)
     return S.area_year_labels(spark, table_location(root, "incidents"), read_table(spark, root, "assessments"),
                               read_table(spark, root, "parcels"), out, cp)
 
 
 def stream_lien_landing(spark: SparkSession, root: str) -> DataFrame:
     """Lien records landed exactly once from streamed API pages."""
-    out, cp = _paths(spark, "stream_lien_landing")
+    out, cp = _paths(spark, "stream_lien_landing", root)
     return S.land_liens(spark, table_location(root, "lien_pages"), out, cp)

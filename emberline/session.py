@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,6 +68,15 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a written job table under the shared folder."""
-    return os.path.join(shared_dir(spark), "tables", name)
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a job's written table, the same in every session of a deployment.
+
+    Tables lie in the folder set as ``spark.emberline.tables.dir``, else in that
+    of ``spark.checkpoint.dir``. A local session with neither keeps them in its
+    own temporary folder. Tables that go on growing with one input folder
+    (``source``) have a place for each.
+    """
+    root = (spark.conf.get("spark.emberline.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or shared_dir(spark))
+    parts = [root, "tables", name, *([hashlib.sha256(source.encode()).hexdigest()[:16]] if source else [])]
+    return "/".join(part.rstrip("/") for part in parts)

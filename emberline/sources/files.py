@@ -1,63 +1,50 @@
-"""Writers for job outputs: parquet tables, CSV exports, snapshots and logs."""
+"""Writers for job outputs: parquet tables, CSV exports, snapshots and logs.
+
+Every write makes a new version folder below the table's own, and readers take
+the newest complete one. Nothing is ever deleted or written over, so a result
+stays readable, and a later process can replace a table or add a run to a store.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Output folders this process created. A writer replaces (or rewrites
-# partitions of) a folder only if it is new or was made here, so no job ever
-# deletes data it did not write itself.
-_MADE: set[str] = set()
-
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def new_version(table: str) -> str:
+    """Folder for a new version of a table; later versions sort after earlier ones."""
+    return f"{table.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def claim(spark: SparkSession, path: str) -> str:
-    """Allow replacing ``path``: it must not exist yet, or must have been made by this process."""
-    key = path.rstrip("/")
-    if key not in _MADE and _exists(spark, key):
-        raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")
-    _MADE.add(key)
-    return path
-
+def latest_versions(spark: SparkSession, tables: str) -> list[str]:
+    """Newest complete version of every table that the path pattern fits."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables.rstrip('/')}/version=*/_SUCCESS")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = sorted(status.getPath().getParent().toString() for status in system.globStatus(pattern) or [])
+    return sorted({version.rpartition("/")[0]: version for version in complete}.values())
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace the parquet table at ``path`` (or only the partitions written).
 
-    With partition columns, dynamic partition overwrite replaces exactly the
-    partitions present in ``df`` and leaves the others untouched.
-    """
-    claim(df.sparkSession, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_and_read(spark: SparkSession, df: DataFrame, table: str, partition_by=None) -> DataFrame:
+    """Write a table and return the written version, which also cuts the lineage."""
+    path = new_version(table)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    # With its path as the base, the version does not become a column.
+    return spark.read.option("basePath", path).schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by=None) -> DataFrame:
-    """Write a table and return it read back, which also cuts the lineage."""
-    write_table(df, path, partition_by)
-    out = spark.read.parquet(path)
-    if partition_by:
-        out = out.select(*df.columns)
-    return out
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headered CSV folder so that reading it back is exact.
+def write_csv(df: DataFrame, table: str) -> str:
+    """Write a headered CSV folder so that reading it back is exact; returns its path.
 
     Empty strings are quoted and nulls are left empty; white space and line
     breaks inside values are preserved by quoting.
     """
-    claim(df.sparkSession, path)
-    (df.write.mode("overwrite")
+    path = new_version(table)
+    (df.write
      .option("header", True)
      .option("quoteAll", False)
      .option("escape", '"')
@@ -66,6 +53,7 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    return path
 
 
 # Null marker for reading: an unquoted empty field is null, while a quoted
@@ -99,21 +87,14 @@ def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -
             .option("escape", '"').option("multiLine", True).option("encoding", encoding).csv(path))
 
 
-def write_run_partition(df: DataFrame, path: str, run_id: str,
-                        column: str = "run_id") -> None:
-    """Store rows under one run id, replacing only that run's partition.
-
-    The write is idempotent: rerunning it, or restarting it after a failure,
-    leaves exactly one copy of the run.
-    """
-    claim(df.sparkSession, path)
-    tagged = df.withColumn(column, F.lit(run_id))
-    (tagged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column)
-     .parquet(path))
+def write_run_partition(df: DataFrame, store: str, run_id: str) -> DataFrame:
+    """Store rows under one run id, in place of that run's earlier rows; returns them read back."""
+    return write_and_read(df.sparkSession, df, f"{store}/run_id={quote(run_id)}")
 
 
-def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a run-partitioned store with a declared schema (run id as text)."""
-    return spark.read.schema(schema).parquet(path)
+def read_runs(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """The current rows of every run in a store, with a declared schema (run id as text)."""
+    paths = latest_versions(spark, f"{store}/run_id=*")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", store).parquet(*paths).select(*schema.names)

@@ -3,9 +3,9 @@
 Each job reads its source folder as a file stream with a declared schema,
 keeps the state it needs in the checkpoint (distinct keys, per-day code sets,
 seen page ids), and writes with exactly-once semantics: file sinks commit
-through their metadata log, and upserted tables are rewritten only in the
-partitions a micro-batch touches, from state values, so replaying a batch
-after a failure gives the same table.
+through their metadata log. Tables whose rows change are logs of updates, and
+readers take each key's newest row, so replaying a batch after a failure gives
+the same table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..operators import geography as G
 from ..operators import assessments as A
 from ..operators.incidents import normalized_recent, scoped_calls
 from ..functions.text import starts_with_digit
-from ..sources.files import claim
+from ..sources.files import write_and_read
 from ..sources.liens import lien_records
 from ..sources.tables import INCIDENTS, LIEN_PAGES
 
@@ -76,31 +76,26 @@ def dedup_calls(spark: SparkSession, source: str, out: str, checkpoint: str,
     return spark.read.parquet(out).select(*CALL_KEY, "fire")
 
 
-def _upsert(keys, partition: str, out: str):
-    """foreachBatch sink replacing the touched partitions with merged rows."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        parts = [r[0] for r in batch.select(partition).distinct().collect()]
-        try:
-            current = spark.read.parquet(out).filter(F.col(partition).isin(parts))
-            kept = current.join(batch.select(*keys), keys, "left_anti").select(*batch.columns)
-            merged = kept.unionByName(batch)
-        except Exception:
-            merged = batch
-        merged = merged.checkpoint(eager=True)
-        claim(spark, out)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(out))
+def _log_updates(out: str):
+    """foreachBatch sink that appends a micro-batch's changed rows under its number.
+
+    A batch repeated after a failure appends equal rows, which do no harm.
+    """
+    def sink(batch: DataFrame, number: int) -> None:
+        batch.withColumn("batch", F.lit(number)).write.mode("append").parquet(out)
 
     return sink
 
 
+def _current_rows(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest row of every key in a log of updates."""
+    newest = F.max_by(F.struct(*values), "batch").alias("row")
+    return spark.read.parquet(out).groupBy(*keys).agg(newest).select(*keys, "row.*")
+
+
 def daily_rollup(spark: SparkSession, source: str, out: str, checkpoint: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Per-address daily call counts and fire flag, updated in place; returns the table.
+    """Per-address daily call counts and fire flag; returns the table.
 
     State per address-day is its set of distinct codes (plus a null-code
     flag), so a late or repeated row changes only its own day.
@@ -114,21 +109,21 @@ def daily_rollup(spark: SparkSession, source: str, out: str, checkpoint: str,
     n_calls = (F.size("_codes") + F.col("_null")).cast("bigint")
     rollup = agg.select("house_number", "street", "call_date", n_calls.alias("n_calls"),
                         (n_calls - fire_codes).cast("bigint").alias("nonfire_calls"),
-                        F.col("fire").cast("int").alias("fire"),
-                        F.date_format("call_date", "yyyy-MM").alias("month"))
+                        F.col("fire").cast("int").alias("fire"))
     keys = ["house_number", "street", "call_date"]
-    _run(_start(rollup, checkpoint, "update", sink=_upsert(keys, "month", out)))
-    return spark.read.parquet(out).select(*keys, "n_calls", "nonfire_calls", "fire")
+    _run(_start(rollup, checkpoint, "update", sink=_log_updates(out)))
+    return _current_rows(spark, out, keys, ["n_calls", "nonfire_calls", "fire"])
 
 
 def area_year_labels(spark: SparkSession, source: str, assessments: DataFrame, parcels: DataFrame,
                      out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Block-group x year fire labels kept current as calls arrive; returns the table.
 
-    The address -> block group lookup is static and joined to the stream;
+    The address -> block group lookup is written once and joined to the stream;
     state per block-group-year is its set of distinct (date, code) pairs.
     """
-    groups = G.address_block_groups(A.address_parcel_crosswalk(assessments), G.parcel_crosswalk(parcels))
+    groups = write_and_read(spark, G.address_block_groups(
+        A.address_parcel_crosswalk(assessments), G.parcel_crosswalk(parcels)), f"{out}-lookup")
     calls = cleaned_call_stream(read_stream(spark, source, INCIDENTS, files_per_trigger))
     placed = calls.join(groups, ["house_number", "street"])
     agg = (placed.groupBy("tract", "block_group", F.year("call_date").alias("year"))
@@ -138,8 +133,8 @@ def area_year_labels(spark: SparkSession, source: str, assessments: DataFrame, p
     labels = agg.select("tract", "block_group", "year", F.col("fire").cast("int"), "first_fire",
                         F.size("_calls").cast("bigint").alias("n_calls"))
     keys = ["tract", "block_group", "year"]
-    _run(_start(labels, checkpoint, "update", sink=_upsert(keys, "year", out)))
-    return spark.read.parquet(out).select(*keys, "fire", "first_fire", "n_calls")
+    _run(_start(labels, checkpoint, "update", sink=_log_updates(out)))
+    return _current_rows(spark, out, keys, ["fire", "first_fire", "n_calls"])
 
 
 def land_liens(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -1,12 +1,17 @@
-"""Models recover a planted signal; probabilities and importances are well formed."""
+"""Models recover a planted signal, do not depend on data layout, and never look ahead."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import models as M
+from emberline.operators import trees as T
 from emberline.operators.evaluate import binary_metrics
+from emberline.plans import commercial_models, models
+
+SMALL = T.ForestPreset(trees=5, depth=4)
 
 
 @pytest.fixture(scope="module")
@@ -18,43 +23,95 @@ def planted(spark):
         noise = rnd.random()
         missing = None if rnd.random() < 0.1 else rnd.random()
         rows.append((i, int(signal > 0.6), signal, noise, missing))
-    df = spark.createDataFrame(rows, "id int, label int, signal double, noise double, sparse double")
+    df = spark.createDataFrame(rows, "id int, fire int, signal double, noise double, sparse double")
     design = M.fit_design(df, [(c, F.col(c)) for c in ("signal", "noise", "sparse")])
-    frame = design.assemble(df, ["id", "label"]).withColumn("label", F.col("label").cast("double"))
-    return design, frame
+    return design, design.assemble(df, ["id", "fire"])
 
 
-def test_adaboost_recovers_threshold(planted):
+@pytest.mark.parametrize("fit", [
+    lambda data: T.fit_stumps(data, T.StumpPreset(15)),
+    lambda data: T.fit_boosted_trees(data, T.BoostPreset(trees=10)),
+    lambda data: T.fit_forest(data, T.ForestPreset(20, 5)),
+])
+def test_every_model_recovers_the_signal(spark, planted, fit):
     design, frame = planted
-    model = M.fit_adaboost(frame, rounds=15)
-    assert model.stumps[0].feature == 0
-    scored = model.score(frame, ["label"]).withColumn("label", F.col("label").cast("int"))
+    data = M.training_matrix(frame, design, ["id"])
+    [model] = M.fit_each(spark, [lambda: fit(data)])
+    scored = M.score(frame, design, model, ["fire"])
     assert scored.filter("risk_score < 0 OR risk_score > 1").count() == 0
-    assert binary_metrics(scored, "label", "fire_pred").first().accuracy > 0.95
+    assert scored.filter((F.col("risk_score") >= 0.5) != (F.col("fire_pred") == 1)).count() == 0
+    assert binary_metrics(scored, "fire", "fire_pred").first().accuracy > 0.95
+    found = dict(M.importances(model, design))
+    assert found["signal"] == max(found.values())
+    assert sum(found.values()) == pytest.approx(1.0)
 
 
-def test_forest_probabilities_and_importances(planted):
+def test_fits_do_not_depend_on_layout_or_blocks(spark, planted):
     design, frame = planted
-    model = M.forest(M.ForestPreset(20, 5, "sqrt")).fit(frame)
-    scored = M.score_with(model, frame, ["label"])
-    assert scored.filter("risk_score < 0 OR risk_score > 1").count() == 0
-    assert scored.filter((F.col("risk_score") >= 0.5) != (F.col("fire_pred") == 1)).count() == 0
-    imps = dict(M.importances(model, design.feature_names))
-    assert imps["signal"] == max(imps.values())
-    assert sum(imps.values()) == pytest.approx(1.0)
+    preset = T.ForestPreset(M.TREES_PER_TASK + 3, 5)
+    chances = []
+    for rows in (frame.coalesce(1), frame.orderBy(F.desc("id")).repartition(5)):
+        [model] = M.fit_forests(spark, [(M.training_matrix(rows, design, ["id"], max_rows=300), preset, None)])
+        chances.append({r.id: r.risk_score for r in M.score(frame, design, model, ["id"]).collect()})
+    assert chances[0] == chances[1]
+
+
+def test_best_split_equals_brute_force():
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 6, (40, 5)).astype(float), rng.integers(0, 2, 40)
+
+    def impurity(part):
+        return 2 * len(part) * part.mean() * (1 - part.mean()) if len(part) else 0.0
+
+    best = min(impurity(y[x[:, f] <= v]) + impurity(y[x[:, f] > v]) for f in range(5) for v in range(5))
+    trees, data = T.Trees(), T.Matrix(x, y)
+    T.grow(trees, data, data.labels, np.ones(40), 1, lambda: [np.arange(len(data.varied))])
+    went = x[:, trees.feature[0]] <= trees.threshold[0]
+    assert impurity(y[went]) + impurity(y[~went]) == pytest.approx(best)
+
+
+def test_smaller_and_shallower_forests_are_parts_of_a_large_one():
+    rng = np.random.default_rng(6)
+    x = rng.random((80, 4))
+    data = T.Matrix(x, x[:, 0] + rng.random(80) > 1)
+    large, small = (T.fit_forest(data, T.ForestPreset(n)) for n in (9, 4))
+    assert np.allclose(large.values_at(x)[0][:, :4].mean(axis=1), small.probability(x))
+    assert (large.values_at(x, (0, 1))[0] == large.value[large.roots]).all()
+
+
+def test_one_label_and_no_features_still_score():
+    for x, y in ((np.ones((3, 2)), [0, 1, 1]), (np.arange(6.0).reshape(3, 2), [0, 0, 0])):
+        data = T.Matrix(x, y)
+        for model in (T.fit_forest(data, SMALL), T.fit_stumps(data, T.StumpPreset(3)),
+                      T.fit_boosted_trees(data, T.BoostPreset(trees=3))):
+            assert ((model.probability(x) >= 0) & (model.probability(x) <= 1)).all()
+    assert (T.fit_forest(data, SMALL).probability(x) == 0).all()
+
+
+def test_test_year_labels_and_later_years_change_no_score(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    full = {(r.tract, r.block_group, r.year): r.risk_score for r in
+            models.area_year_scores_history(spark, root, 2008, 2012, SMALL).collect()}
+    shorter = {(r.tract, r.block_group, r.year): r.risk_score for r in
+               models.area_year_scores_history(spark, root, 2008, 2010, SMALL).collect()}
+    assert shorter == {k: v for k, v in full.items() if k[2] <= 2010}
 
 
-def test_boosted_trees_recover_signal(planted):
-    _, frame = planted
-    model = M.boosted_trees(M.BoostPreset(trees=10)).fit(frame)
-    scored = M.score_with(model, frame, ["label"]).withColumn("label", F.col("label").cast("int"))
-    assert binary_metrics(scored, "label", "fire_pred").first().accuracy > 0.95
+def test_commercial_run_publishes_one_score_per_address(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    published = commercial_models.publish_risk_run(spark, root, preset=T.BoostPreset(trees=5)).cache()
+    assert published.count() > 0
+    assert published.where("risk_score is null or risk_score < 0 or risk_score > 1").count() == 0
+    assert published.groupBy("address").agg(F.count_distinct("risk_score").alias("n")).where("n > 1").count() == 0
 
 
-def test_training_split_without_fires_still_scores(spark):
-    df = spark.createDataFrame([(0, 1.0), (0, 2.0), (1, 3.0)], "fire int, x double")
-    design = M.fit_design(df, [("x", F.col("x"))])
-    frame = M.with_binary_label(design.assemble(df, ["fire"]))
-    model = M.forest(M.ForestPreset(3, 2, "sqrt")).fit(frame.filter("fire = 0"))
-    assert model.numClasses == 2
-    assert {r.risk_score for r in M.score_with(model, frame, ["fire"]).collect()} == {0.0}
+def test_day_features_count_the_inspections_to_date(spark, data_dir):
+    from emberline.plans import commercial
+    root = f"{data_dir}/sf0.001"
+    found = commercial.address_day_features(spark, root).where("call_date is not null")
+    total = lambda c: F.aggregate(F.map_values(c), F.lit(0).cast("long"), lambda a, x: a + x)
+    days = commercial.address_incident_days(spark, root).select("house_number", "street", "call_date", "inspections_to_date")
+    both = found.join(days, ["house_number", "street", "call_date"])
+    assert both.count() == found.count() > 0
+    assert both.where((total("result_counts") != F.col("inspections_to_date"))
+                      | (total("violation_counts") != F.col("inspections_to_date"))).count() == 0

@@ -3,7 +3,7 @@
 from pyspark.sql import types as T
 
 from emberline.operators import report as R
-from emberline.sources.files import read_csv, read_runs, write_csv, write_run_partition
+from emberline.sources.files import read_csv, read_runs, write_and_read, write_csv, write_run_partition
 
 SCHEMA = T.StructType([T.StructField("parid", T.StringType()), T.StructField("address", T.StringType()),
                        T.StructField("use_desc", T.StringType()), T.StructField("state_desc", T.StringType()),
@@ -24,9 +24,8 @@ ROWS = [
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    write_csv(df, str(tmp_path / "out"))
-    write_csv(df, str(tmp_path / "out"))
-    back = read_csv(spark, str(tmp_path / "out"), SCHEMA)
+    write_csv(df.limit(1), str(tmp_path / "out"))
+    back = read_csv(spark, write_csv(df, str(tmp_path / "out")), SCHEMA)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
@@ -56,11 +55,12 @@ def test_filters_bands_and_pages(spark):
     assert [r.value for r in facets] == ["", "OFFICE", "SHOP"]
 
 
-def test_writers_never_replace_foreign_folders(spark, tmp_path):
-    import pytest
+def test_writers_leave_earlier_results_and_other_files(spark, tmp_path):
     foreign = tmp_path / "not_ours"
     foreign.mkdir()
     (foreign / "keep.txt").write_text("data written by someone else")
-    with pytest.raises(FileExistsError):
-        write_csv(spark.createDataFrame(ROWS, SCHEMA), str(foreign))
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    first = write_and_read(spark, df, str(foreign), ["muni_desc"] if "muni_desc" in df.columns else None)
+    write_and_read(spark, df.limit(1), str(foreign))
+    assert first.count() == len(ROWS)
     assert (foreign / "keep.txt").read_text() == "data written by someone else"

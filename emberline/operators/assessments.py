@@ -12,8 +12,6 @@ RESIDENTIAL_CLASS = "RESIDENTIAL"
 # Municipalities served by the city's fire bureau (regular expression).
 SERVICE_MUNICIPALITIES = "Ward|Ashgrove|Kellsburg"
 
-MEASURES = ("lotarea", "saleprice", "fairmarketland", "fairmarketbuilding")
-
 COMMERCIAL_COLUMNS = (
     "parid", "propertyhousenum", "propertyaddress", "munidesc", "classdesc",
     "usedesc", "schooldesc", "ownerdesc", "neighcode", "taxdesc",
@@ -26,7 +24,7 @@ RESIDENTIAL_COLUMNS = (
 
 
 def nan_to_null(c: str):
-    """NaN in a measure becomes SQL null, so means skip it."""
+    """NaN becomes SQL null: no sale price is known."""
     return F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
 
 
@@ -38,8 +36,7 @@ def _without_bad_address(df: DataFrame) -> DataFrame:
 def _one_per_parcel(df: DataFrame, columns) -> DataFrame:
     # Rows sharing a parid are copies of one record, so keeping any one of
     # them per parid is the whole-row deduplication.
-    projected = df.select(*[nan_to_null(c) if c in MEASURES else F.col(c)
-                            for c in columns])
+    projected = df.select(*[nan_to_null(c) if c == "saleprice" else F.col(c) for c in columns])
     return projected.dropDuplicates(["parid"])
 
 

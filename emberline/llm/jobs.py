@@ -14,7 +14,7 @@ from .text import span_list
 SITE_RULES = [
     url_rules.UrlRule("org/", "allow"),
     url_rules.UrlRule("example.org/es/", "block"),
-    url_rules.UrlRule("example.org/en/1", "allow"),
+    url_rules.UrlRule("example.org/en/1", "block"),
     url_rules.UrlRule("com/fr/", "allow"),
     url_rules.UrlRule("com/de/", "block"),
 ]

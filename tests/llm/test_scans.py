@@ -5,7 +5,7 @@ import random
 import brute
 import pytest
 from conftest import FILLER
-from emberline.llm import credentials, licenses, personal_data, url_rules
+from emberline.llm import credentials, jobs, licenses, personal_data, url_rules
 from pyspark.sql import functions as F
 
 PIECES = ["a.b@c.de", "x@y", "@", "a@b.c_d@e.f", "1.2.3.4", "256.1.1.1", "1.2.3.4.5.6.7.8", "+1 (555) 555-0100", "+12",
@@ -110,6 +110,14 @@ def test_patterns_decide_where_no_site_rule_does(spark):
     assert url_rules.judge_urls(pages.where(F.lit(False)), SITES).count() == 0
 
 
+def test_the_longest_site_rule_decides(spark, scratch):
+    urls = ["http://www.example.org/en/12", "http://example.org/en/2", "http://example.org/es/1", "http://a.com/fr/", "http://a.com/de/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in jobs.url_verdicts(spark, scratch).collect()}
+    assert got == {0: ("example.org/en/1", "block"), 1: ("org/", "allow"), 2: ("example.org/es/", "block"),
+                   3: ("com/fr/", "allow"), 4: ("com/de/", "block")}
+
+
 def test_license_notices_and_their_wording(documents):
     texts = [f"{FILLER}. {notice}. {FILLER}" for notice in licenses.TEMPLATES.values()]
     texts += ["Licensed under CC BY-ND 4.0", "a license to drive is needed", None, "", FILLER * 3000 + "\nReleased under the MIT License."]

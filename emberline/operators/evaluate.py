@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .order import running_totals
+
 GRID_POINTS = 100
 DEFAULT_THRESHOLDS = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -90,35 +92,30 @@ def roc_curve(df: DataFrame, label="label", score="score", by=()) -> DataFrame:
     """
     keys = list(by)
     per_score = (df.groupBy(*keys, F.col(score).alias("threshold"))
-                 .agg(F.count_if(F.col(label) == 1).alias("_pos"),
-                      F.count_if(F.col(label) == 0).alias("_neg")))
-    grp = Window.partitionBy(*keys)
-    run = Window.partitionBy(*keys).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    pts = (per_score
-           .withColumn("_P", F.sum("_pos").over(grp)).withColumn("_N", F.sum("_neg").over(grp))
-           .filter((F.col("_P") > 0) & (F.col("_N") > 0))
-           .select(*keys, "threshold",
-                   F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("threshold"))).alias("point"),
-                   (F.sum("_neg").over(run) / F.col("_N")).alias("fpr"),
-                   (F.sum("_pos").over(run) / F.col("_P")).alias("tpr")))
-    origin = (pts.select(*keys).distinct()
-              .select(*keys, F.lit(None).cast("double").alias("threshold"), F.lit(0).alias("point"),
+                 .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+                 .withColumn("n", F.lit(1)))
+    pts = (running_totals(per_score, ["pos", "neg", "n"], keys, [F.desc("threshold")])
+           .filter((F.col("all_pos") > 0) & (F.col("all_neg") > 0))
+           .select(*keys, F.col("upto_n").alias("point"), "threshold",
+                   (F.col("upto_neg") / F.col("all_neg")).alias("fpr"),
+                   (F.col("upto_pos") / F.col("all_pos")).alias("tpr")))
+    origin = (pts.filter(F.col("point") == 1)
+              .select(*keys, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                       F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")))
-    return origin.unionByName(pts).select(*keys, F.col("point").cast("int"), "threshold", "fpr", "tpr")
-
-
-def _trapezoid(curve: DataFrame, by, x="fpr", y="tpr", order="point") -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(order)
-    return (curve.select(*by, F.col(x).alias("_x"), F.col(y).alias("_y"),
-                         F.lag(x).over(w).alias("_px"), F.lag(y).over(w).alias("_py"))
-            .groupBy(*by)
-            .agg(F.sum(F.coalesce((F.col("_x") - F.col("_px")) * (F.col("_y") + F.col("_py")) / 2,
-                                  F.lit(0.0))).alias("auc")))
+    return origin.unionByName(pts).withColumn("point", F.col("point").cast("int"))
 
 
 def roc_auc(curve: DataFrame, by=()) -> DataFrame:
-    """Trapezoid area under each group's ROC curve."""
-    return _trapezoid(curve, list(by))
+    """Trapezoid area under each group's ROC curve.
+
+    Each point meets the one before it by its number, so a long curve is
+    spread over many tasks.
+    """
+    place = lambda point: F.struct(*by, point.alias("point"))
+    here = curve.select(*by, "fpr", "tpr", place(F.col("point") - 1).alias("_before"))
+    before = curve.select(place(F.col("point")).alias("_place"), F.col("fpr").alias("_x"), F.col("tpr").alias("_y"))
+    area = (F.col("fpr") - F.col("_x")) * (F.col("tpr") + F.col("_y")) / 2
+    return here.join(before, F.col("_before") == F.col("_place")).groupBy(*by).agg(F.sum(area).alias("auc"))
 
 
 def roc_auc_binned(df: DataFrame, label="label", score="score", bins: int = 1 << 16) -> DataFrame:
@@ -148,30 +145,31 @@ def roc_auc_binned(df: DataFrame, label="label", score="score", bins: int = 1 <<
 def interpolate_curve(curve: DataFrame, by=(), points: int = GRID_POINTS) -> DataFrame:
     """Linear TPR at ``points`` even FPR values j/(points-1); the first is forced to 0.
 
-    Curve points and grid points are merged into one ordered sequence per
-    group; the left knot is the last curve point at or before the grid value
-    and the right knot the first one after it, found with running windows.
+    The left knot of a grid value is the last curve point at or before it, the
+    right knot the first one after it. Only the first and last curve point of
+    each gap between grid values can be a knot, so windows run over a few
+    hundred rows per group, however long its curve is.
     """
-    keys = list(by)
-    groups = curve.select(*keys).distinct()
-    grid = groups.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = grid.select(*keys, "point", (F.col("point") / F.lit(points - 1)).alias("x"),
-                       F.lit(1).alias("kind"), F.lit(None).cast("double").alias("tpr"))
-    pts = curve.select(*keys, F.lit(None).cast("int").alias("point"), F.col("fpr").alias("x"),
-                       F.lit(0).alias("kind"), "tpr")
-    seq = grid.unionByName(pts)
-    order = [F.col("x"), F.col("kind"), F.col("tpr")]
-    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    knot = F.when(F.col("kind") == 0, F.struct(F.col("x").alias("x"), F.col("tpr").alias("y")))
-    seq = seq.select("*", F.last(knot, ignorenulls=True).over(before).alias("_l"),
-                     F.first(F.when(F.col("kind") == 0, F.struct(F.col("x").alias("x"), F.col("tpr").alias("y"))),
-                             ignorenulls=True).over(after).alias("_r"))
-    interp = (F.col("_l.y") + (F.col("_r.y") - F.col("_l.y")) * (F.col("x") - F.col("_l.x"))
-              / (F.col("_r.x") - F.col("_l.x")))
-    tpr = F.when(F.col("point") == 0, F.lit(0.0)).when(F.col("_r").isNull(), F.col("_l.y")).otherwise(interp)
-    return (seq.filter(F.col("kind") == 1)
-            .select(*keys, F.col("point").cast("int"), F.col("x").alias("fpr"), tpr.alias("tpr")))
+    keys, last = list(by), points - 1
+    grid_value = lambda j: j / F.lit(last)
+    # The first grid value at or after a curve point; the division may be off by one place.
+    near = F.ceil(F.col("fpr") * last)
+    gap = (F.when(grid_value(near - 1) >= F.col("fpr"), near - 1)
+           .when(grid_value(near) < F.col("fpr"), near + 1).otherwise(near)).cast("int")
+    knot = F.struct(F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    gaps = curve.groupBy(*keys, gap.alias("point")).agg(F.min(knot).alias("first"), F.max(knot).alias("last"))
+    grid = (gaps.select(*keys).distinct()
+            .select(*keys, F.explode(F.sequence(F.lit(0), F.lit(last))).alias("point")))
+    rows = gaps.unionByName(grid, allowMissingColumns=True).groupBy(*keys, "point").agg(
+        F.max("first").alias("first"), F.max("last").alias("last"))
+    ordered = Window.partitionBy(*keys).orderBy("point")
+    found = rows.select(
+        *keys, "point", grid_value(F.col("point")).alias("fpr"),
+        F.last("last", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("l"),
+        F.first("first", ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("r"))
+    between = F.col("l.y") + (F.col("r.y") - F.col("l.y")) * (F.col("fpr") - F.col("l.x")) / (F.col("r.x") - F.col("l.x"))
+    tpr = F.when(F.col("point") == 0, F.lit(0.0)).when(F.col("r").isNull(), F.col("l.y")).otherwise(between)
+    return found.select(*keys, "point", "fpr", tpr.alias("tpr"))
 
 
 def mean_roc(interpolated: DataFrame, aucs: DataFrame, points: int = GRID_POINTS) -> DataFrame:

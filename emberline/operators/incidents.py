@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import CALL_DATE_FORMATS, parse_date
 from ..functions.text import (first_token, not_in_keep_null, scrub_street,
                               starts_with_digit, street_with_type, strip)
+from ..session import shared_dir
+from ..sources.files import write_and_read
 
 # Call descriptions the commercial model leaves out: medical, traffic,
 # lockout, cancelled and vehicle calls say nothing about building fire risk.
@@ -68,36 +70,49 @@ def normalize_incident_addresses(incidents: DataFrame, legacy: DataFrame) -> Dat
         "source", "call_no", "house_number", "street")
 
 
+def allowed(segment: str = "residential", deny_descriptions=COMMERCIAL_DENY_DESCRIPTIONS,
+            deny_codes=DENY_CODES) -> Column:
+    """True for calls that no denylist of the segment names; nulls are allowed."""
+    codes = not_in_keep_null("code", deny_codes)
+    if segment == "commercial":
+        return codes & not_in_keep_null(strip("descript"), deny_descriptions)
+    if segment != "residential":
+        raise ValueError(f"unknown segment {segment!r}")
+    return codes
+
+
+def with_call_date(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("call_date", parse_date(first_token("call_created_date"), CALL_DATE_FORMATS))
+
+
 def scoped_calls(calls: DataFrame, segment: str = "residential",
                  deny_descriptions=COMMERCIAL_DENY_DESCRIPTIONS,
                  deny_codes=DENY_CODES) -> DataFrame:
     """Apply the row-level rules: denylists (nulls kept) and a parsed call date."""
-    out = calls
-    if segment == "commercial":
-        out = out.filter(not_in_keep_null(strip("descript"), deny_descriptions))
-    elif segment != "residential":
-        raise ValueError(f"unknown segment {segment!r}")
-    out = out.filter(not_in_keep_null("code", deny_codes))
-    out = out.withColumn(
-        "call_date", parse_date(first_token("call_created_date"), CALL_DATE_FORMATS))
+    out = with_call_date(calls.filter(allowed(segment, deny_descriptions, deny_codes)))
     return out.filter(F.col("call_date").isNotNull())
 
 
+def rare_codes(calls: DataFrame, min_count: int = RARE_CODE_MIN_COUNT, keep_prefix: str = "1") -> DataFrame:
+    """Codes seen fewer than ``min_count`` times that don't start with ``keep_prefix``, as a written table."""
+    rare = (calls.filter(F.col("code").isNotNull())
+            .groupBy("code").count()
+            .filter((F.col("count") < min_count) & ~F.col("code").startswith(keep_prefix))
+            .select("code"))
+    spark = calls.sparkSession
+    return write_and_read(spark, rare.coalesce(1), f"{shared_dir(spark)}/rare_codes")
+
+
 def drop_rare_codes(calls: DataFrame, min_count: int = RARE_CODE_MIN_COUNT,
                     keep_prefix: str = "1") -> DataFrame:
     """Drop codes seen fewer than ``min_count`` times (before deduplication), except fire codes.
 
-    The count is one partial aggregate on the code: each task reduces its
-    rows to one row per code before the shuffle, so even a code carrying a
-    large share of all calls moves only a handful of rows. The rare set has
-    one row per code and joins back by a broadcast that AQE chooses from its
-    measured size.
+    Each task reduces its rows to one per code before the shuffle, so even a
+    code carrying a large share of all calls moves only a handful of rows. The
+    short list of rare codes is written first: as its size is known, it can be
+    broadcast, and the calls themselves stay where they are.
     """
-    rare = (calls.filter(F.col("code").isNotNull())
-            .groupBy("code").count()
-            .filter((F.col("count") < min_count) & ~F.col("code").startswith(keep_prefix))
-            .select("code"))
-    return calls.join(rare, "code", "left_anti")
+    return calls.join(rare_codes(calls, min_count, keep_prefix), "code", "left_anti")
 
 
 def finish_calls(calls: DataFrame) -> DataFrame:
@@ -116,3 +131,27 @@ def clean_incidents(incidents: DataFrame, legacy: DataFrame,
     calls = scoped_calls(normalized_calls(incidents, legacy), segment,
                          deny_descriptions, deny_codes)
     return finish_calls(drop_rare_codes(calls, rare_min_count))
+
+
+def call_accounting(incidents: DataFrame, legacy: DataFrame, profile: DataFrame, assessments: DataFrame) -> DataFrame:
+    """What becomes of every raw call in the commercial model: counts by source, year and outcome.
+
+    Calls are counted per address and code before they meet any other table,
+    so a busy address is a few rows in the joins.
+    """
+    calls = normalized_calls(incidents, legacy)
+    address = ["house_number", "street"]
+    counted = (with_call_date(calls)
+               .groupBy("source", F.year("call_date").alias("year"), allowed("commercial").alias("allowed"), "code", *address)
+               .agg(F.count("*").alias("n")))
+    rare = rare_codes(scoped_calls(calls, "commercial")).withColumn("rare", F.lit(True))
+    known = (profile.select(*address, F.lit(True).alias("linked"))
+             .unionByName(assessments.select(F.col("propertyhousenum").alias("house_number"),
+                                             F.col("propertyaddress").alias("street"), F.lit(False).alias("linked")))
+             .groupBy(*address).agg(F.max("linked").alias("linked")))
+    outcome = (F.when(~F.col("allowed"), "denied").when(F.col("year").isNull(), "undated")
+               .when(F.col("rare"), "rare_code").when(F.col("linked"), "linked")
+               .when(~F.col("linked"), "out_of_scope").otherwise("unknown_address"))
+    return (counted.join(rare, "code", "left").join(known, address, "left")
+            .groupBy("source", "year", outcome.alias("outcome"))
+            .agg(F.sum("n").alias("n_calls"), F.sum(F.col("n") * starts_with_digit("code")).alias("n_fires")))

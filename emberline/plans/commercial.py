@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import commercial as K
 from ..operators.columns import drop_sparse_columns as _drop_sparse
+from ..operators.incidents import call_accounting as _call_accounting
 from ..operators.order import forward_fill
 from .common import Sources
 
@@ -14,20 +17,34 @@ MONTHS = K.HOLDOUT_MONTHS
 
 
 class CommercialInputs:
-    """The commercial segment's cleaned inputs of one folder."""
+    """The commercial segment's cleaned inputs of one folder, built when first used."""
 
     def __init__(self, spark: SparkSession, root: str):
-        s = Sources(spark, root)
-        self.parcels = s.commercial()
-        self.profile = K.address_profile(self.parcels)
-        self.all_calls = s.clean_incidents("commercial")
-        self.calls = K.profiled_calls(self.all_calls, self.profile)
-        self.findings = K.inspections_at_addresses(s.findings("commercial"), self.parcels)
+        self.sources = Sources(spark, root)
+
+    @cached_property
+    def parcels(self) -> DataFrame:
+        return self.sources.commercial()
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return K.address_profile(self.parcels)
+
+    @cached_property
+    def all_calls(self) -> DataFrame:
+        return self.sources.clean_incidents("commercial")
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        return K.profiled_calls(self.all_calls, self.profile)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return K.inspections_at_addresses(self.sources.findings("commercial"), self.parcels)
 
     def days(self) -> DataFrame:
         return K.address_incident_days(self.calls, self.findings)
 
-
     def day_features(self, as_of: str, months: int) -> DataFrame:
         return K.address_day_features(self.calls, self.findings, self.profile, self.days(), as_of, months)
 
@@ -84,3 +101,10 @@ def address_year_history(spark: SparkSession, root: str) -> DataFrame:
     """Yearly call, fire and inspection history of every profiled commercial address."""
     c = CommercialInputs(spark, root)
     return K.address_year_history(c.calls, c.findings)
+
+
+def call_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Raw calls by source, year and what becomes of them in the commercial model."""
+    c = CommercialInputs(spark, root)
+    raw = c.sources.raw
+    return _call_accounting(raw.incidents, raw.incidents_legacy, c.profile, raw.assessments)

@@ -29,8 +29,13 @@ def area_profile(spark: SparkSession, root: str) -> DataFrame:
     return Sources(spark, root).area_profile()
 
 
-def _labels(s: Sources, first_year: int, last_year: int) -> DataFrame:
-    return panel.fire_labels(s.area_profile(), s.placed_calls(), first_year, last_year)
+def _written(s: Sources, name: str, df: DataFrame) -> DataFrame:
+    """An input that several parts of a job use, written once so that its raw tables are read once."""
+    return write_and_read(s.spark, df, table_path(s.spark, name))
+
+
+def _labels(s: Sources, first_year: int, last_year: int, placed_calls: DataFrame | None = None) -> DataFrame:
+    return panel.fire_labels(s.area_profile(), s.placed_calls() if placed_calls is None else placed_calls, first_year, last_year)
 
 
 def area_year_fire_labels(spark: SparkSession, root: str, first_year: int = FIRST_YEAR,
@@ -43,7 +48,8 @@ def censored_code_counts(spark: SparkSession, root: str, first_year: int = FIRST
                          last_year: int = LAST_YEAR) -> DataFrame:
     """Non-fire calls per block group, year and code up to the first fire."""
     s = Sources(spark, root)
-    return panel.censored_code_counts(s.placed_calls(), _labels(s, first_year, last_year))
+    calls = _written(s, "placed_calls", s.placed_calls())
+    return panel.censored_code_counts(calls, _labels(s, first_year, last_year, calls))
 
 
 def censored_result_counts(spark: SparkSession, root: str, first_year: int = FIRST_YEAR,
@@ -69,10 +75,10 @@ def lien_year_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def build_area_year_panel(s: Sources, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
-    """The panel as a lazy plan over one folder's sources."""
-    placed_calls = s.placed_calls()
-    placed_findings = s.placed_findings()
-    profile = s.area_profile()
+    """The panel over one folder's sources; each input is read and placed once."""
+    placed_calls = _written(s, "placed_calls", s.placed_calls())
+    placed_findings = _written(s, "placed_findings", s.placed_findings())
+    profile = _written(s, "area_profile", s.area_profile())
     labels = panel.fire_labels(profile, placed_calls, first_year, last_year)
     liens = panel.lien_year_measures(clean_liens(s.lien_records(), s.address_parcels()),
                                      s.parcel_groups())
@@ -95,5 +101,5 @@ def area_year_fire_counts(spark: SparkSession, root: str, first_year: int = FIRS
                           last_year: int = LAST_YEAR) -> DataFrame:
     """Fire flag, first fire and censored call and inspection counts per block group and year."""
     s = Sources(spark, root)
-    return panel.area_year_fire_counts(s.parcel_groups(), s.placed_calls(),
+    return panel.area_year_fire_counts(s.parcel_groups(), _written(s, "placed_calls", s.placed_calls()),
                                        s.placed_findings(), first_year, last_year)

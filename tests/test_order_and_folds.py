@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from emberline.operators.features import expanding_folds
-from emberline.operators.order import forward_fill, global_row_number
+from emberline.operators.order import forward_fill, global_row_number, running_totals
 
 
 def test_forward_fill_matches_sequential_fill(spark):
@@ -28,6 +30,15 @@ def test_global_row_number_is_consecutive(spark):
     assert [(k, i) for _, k, i in got] == sorted(rows)
 
 
+def test_running_totals_span_ranges_and_groups(spark):
+    rnd = random.Random(4)
+    rows = [(g, i, rnd.randint(0, 9)) for g, n in ((None, 40), ("a", 300), ("b", 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, x int")
+    got = {(r.g, r.i): (r.upto_x, r.all_x) for r in running_totals(df, ["x"], ["g"], [F.desc("i")], n_ranges=7).collect()}
+    assert got == {(g, i): (sum(x for h, j, x in rows if h == g and j >= i), sum(x for h, _, x in rows if h == g))
+                   for g, i, _ in rows}
+
+
 def brute_folds(units, k):
     m = len(units)
     s = m // (k + 1)

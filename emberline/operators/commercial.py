@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import months_before
@@ -179,3 +179,32 @@ def address_year_history(calls: DataFrame, located_findings: DataFrame) -> DataF
             .select(*ADDRESS, F.col("year").cast("int"), F.coalesce("n_calls", zero).alias("n_calls"),
                     F.coalesce("fire_calls", zero).alias("fire_calls"), "first_fire",
                     F.coalesce("inspections", zero).alias("inspections")))
+
+
+def address_forecast_rows(calls: DataFrame, located_findings: DataFrame, profile: DataFrame, days: list[str],
+                          months: int = HOLDOUT_MONTHS) -> DataFrame:
+    """Every profiled address on each forecast day: what was known before it, and the fires after.
+
+    Counts cover calls, fires and inspections dated before the day. ``fire``
+    tells whether one follows within ``months`` months. Calls and findings are
+    reduced to one row per address before they are laid out by day.
+    """
+    day = [F.to_date(F.lit(d)) for d in days]
+    burning = F.col("fire") == 1
+
+    def after(d: Column) -> Column:
+        return F.max((burning & (F.col("call_date") >= d) & (F.col("call_date") < F.add_months(d, months))).cast("int"))
+
+    known = calls.groupBy(*ADDRESS).agg(F.array(*[F.struct(
+        F.count_if(F.col("call_date") < d).alias("calls"), F.count_if(burning & (F.col("call_date") < d)).alias("fires"),
+        after(d).alias("fire")) for d in day]).alias("known"))
+    inspected = (located_findings.select(*ADDRESS, "parcel", "inspection_date", "inspection_result", "violation").distinct()
+                 .groupBy(*ADDRESS).agg(F.array(*[F.count_if(F.col("inspection_date") < d) for d in day]).alias("inspected")))
+    rows = profile.join(known, list(ADDRESS), "left").join(inspected, list(ADDRESS), "left")
+    rows = rows.select("*", F.posexplode(F.array(*day)).alias("at", "forecast_day"))
+    at = lambda column: F.get(F.col(column), F.col("at"))
+    none = F.lit(0).cast("bigint")
+    return rows.select(*profile.columns, "forecast_day", F.coalesce(at("known")["calls"], none).alias("calls"),
+                       F.coalesce(at("known")["fires"], none).alias("fires"),
+                       F.coalesce(at("inspected"), none).alias("inspections"),
+                       F.coalesce(at("known")["fire"], F.lit(0)).alias("fire"))

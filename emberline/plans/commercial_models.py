@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from calendar import monthrange
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ DAY = ADDRESS + ["call_date"]
 DAY_FEATURES = ["nonfire_calls", "distinct_codes", "inspections_to_date"]
 MEASURES = list(K.ADDRESS_MEANS)
 CATEGORIES = list(K.ADDRESS_MODES)
+# Earlier days whose outcomes a forecast learns from.
+LEARNING_DAYS = 2
 
 
 def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
@@ -83,6 +86,35 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
     return scored
 
 
+def address_day_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
+                         preset: T.BoostPreset = M.BOOST_COMMERCIAL) -> DataFrame:
+    """Fire risk of every commercial address in the ``months`` months from a day on.
+
+    The forecasts are for ``as_of``, whose outcome is open, and for the day
+    ``months`` months earlier, whose outcome can be checked. A day's model
+    learns from ``LEARNING_DAYS`` earlier days, which lie as far apart, so their
+    outcomes were known by then and a later run repeats the forecast.
+    """
+    end = dt.date.fromisoformat(as_of)
+    days = [(end.year * 12 + end.month - 1 - back * months, end.day) for back in range(LEARNING_DAYS + 1, -1, -1)]
+    days = [dt.date(m // 12, m % 12 + 1, min(d, monthrange(m // 12, m % 12 + 1)[1])).isoformat() for m, d in days]
+    c = CommercialInputs(spark, root)
+    rows = write_and_read(spark, K.address_forecast_rows(c.calls, c.findings, c.profile, days, months),
+                          table_path(spark, "address_forecast_rows"))
+    keys, forecasts = ADDRESS + ["forecast_day"], []
+    for i, day in enumerate(days[LEARNING_DAYS:]):
+        here = F.col("forecast_day") == F.to_date(F.lit(day))
+        train = rows.where(F.col("forecast_day").isin(*map(dt.date.fromisoformat, days[i:i + LEARNING_DAYS])))
+        design = M.fit_design(train, [(n, F.col(n)) for n in ["calls", "fires", "inspections", *MEASURES]],
+                              impute=MEASURES, categories=CATEGORIES)
+        data = M.training_matrix(design.assemble(train, keys + ["fire"]), design, keys)
+        forecasts.append((design, design.assemble(rows.where(here), keys + ["fire"]), data))
+    models = M.fit_each(spark, [lambda data=data: T.fit_boosted_trees(data, preset) for _, _, data in forecasts])
+    earlier, latest = [M.score(frame, design, model, keys + ["fire"]) for (design, frame, _), model in zip(forecasts, models)]
+    label = F.when(F.col("forecast_day") < F.to_date(F.lit(as_of)), F.col("fire")).cast("int").alias("label")
+    return earlier.unionByName(latest).select(*keys, label, "risk_score", "fire_pred")
+
+
 def publish_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
                      preset: T.BoostPreset = M.BOOST_COMMERCIAL, run_id: str | None = None) -> DataFrame:
     """Score every commercial address, publish its highest score and report on the published rows."""

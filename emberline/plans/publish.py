@@ -26,6 +26,10 @@ EXPORT_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in ("risk_score", "x", "y")]
     + [T.StructField("band", T.IntegerType())])
 
+ARCHIVED_SCORES = T.StructType([
+    T.StructField("house_number", T.StringType()), T.StructField("street", T.StringType()),
+    T.StructField("risk_score", T.DoubleType()), T.StructField("run_id", T.StringType())])
+
 METRICS_COLUMNS = ("run_id", "cutoff", "tn", "fp", "fn", "tp", "accuracy", "precision",
                    "recall", "f1", "kappa", "hard_auc")
 
@@ -60,6 +64,16 @@ def score_snapshot(spark: SparkSession, published: DataFrame, run_id: str | None
     return read_runs(spark, out, schema).select("run_id", *[f.name for f in PUBLISHED_SCHEMA.fields])
 
 
+def review_score_runs(spark: SparkSession, root: str, runs: dict[str, DataFrame], months: int = 12) -> DataFrame:
+    """Archive address scores under their run dates, and hold the archived runs against later fires."""
+    store = table_path(spark, "address_score_archive", root)
+    for run_date, scores in runs.items():
+        write_run_partition(scores.select(*ARCHIVED_SCORES.names[:3]), store, run_date)
+    archived = read_runs(spark, store, ARCHIVED_SCORES).where(F.col("run_id").isin(*runs)).withColumn(
+        "run_date", F.to_date("run_id"))
+    return R.score_hindsight(archived, Sources(spark, root).clean_incidents("commercial"), [*runs], months)
+
+
 def log_run_metrics(spark: SparkSession, scored: DataFrame, run_id: str, cutoff: str,
                     label: str = "label", pred: str = "pred") -> DataFrame:
     """Add (or replace) this run's row of counts and metrics in the metrics log; read it back."""

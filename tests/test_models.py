@@ -1,5 +1,6 @@
 """Models recover a planted signal, do not depend on data layout, and never look ahead."""
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from emberline.operators import models as M
 from emberline.operators import trees as T
 from emberline.operators.evaluate import binary_metrics
-from emberline.plans import commercial_models, models
+from emberline.operators.commercial import address_forecast_rows
+from emberline.plans import commercial, commercial_models, models
 
 SMALL = T.ForestPreset(trees=5, depth=4)
 
@@ -106,7 +108,6 @@ def test_commercial_run_publishes_one_score_per_address(spark, data_dir):
 
 
 def test_day_features_count_the_inspections_to_date(spark, data_dir):
-    from emberline.plans import commercial
     root = f"{data_dir}/sf0.001"
     found = commercial.address_day_features(spark, root).where("call_date is not null")
     total = lambda c: F.aggregate(F.map_values(c), F.lit(0).cast("long"), lambda a, x: a + x)
@@ -115,3 +116,34 @@ def test_day_features_count_the_inspections_to_date(spark, data_dir):
     assert both.count() == found.count() > 0
     assert both.where((total("result_counts") != F.col("inspections_to_date"))
                       | (total("violation_counts") != F.col("inspections_to_date"))).count() == 0
+
+
+def test_forecast_knows_only_the_days_before(spark, data_dir):
+    root, as_of = f"{data_dir}/sf0.001", "2016-01-01"
+    preset = T.BoostPreset(trees=5)
+    inputs = commercial.CommercialInputs(spark, root)
+    rows = commercial_models.address_day_forecast(spark, root, as_of, preset=preset).collect()
+    assert len(rows) == 2 * inputs.profile.count()
+    assert {r.forecast_day.isoformat() for r in rows if r.label is None} == {as_of}
+    burned = {(r.house_number, r.street) for r in inputs.calls.where("fire = 1 and year(call_date) = 2015").collect()}
+    assert {(r.house_number, r.street) for r in rows if r.label == 1} == burned
+    # The day that ended the first forecast's period starts the next one's.
+    earlier = commercial_models.address_day_forecast(spark, root, "2015-01-01", preset=preset).where("label is null")
+    assert ({(r.house_number, r.street): r.risk_score for r in earlier.collect()}
+            == {(r.house_number, r.street): r.risk_score for r in rows if r.label is not None})
+
+
+def test_forecast_rows_count_strictly_earlier_events(spark):
+    day = lambda text: dt.date.fromisoformat(text)
+    calls = spark.createDataFrame(
+        [("1", "A ST", day("2014-12-31"), "1 - Fire", 1), ("1", "A ST", day("2015-01-01"), "1 - Fire", 1),
+         ("1", "A ST", day("2015-12-31"), "5 - Leak", 0), ("2", "A ST", day("2016-01-01"), "1 - Fire", 1)],
+        "house_number string, street string, call_date date, code string, fire int")
+    findings = spark.createDataFrame(
+        [("1", "A ST", "p", day("2015-01-01"), "Abated", "x")] * 2,
+        "house_number string, street string, parcel string, inspection_date date, inspection_result string, violation string")
+    profile = spark.createDataFrame([("1", "A ST"), ("2", "A ST"), ("3", "A ST")], "house_number string, street string")
+    found = address_forecast_rows(calls, findings, profile, ["2015-01-01", "2016-01-01"], 12)
+    got = {(r.house_number, r.forecast_day.year): (r.calls, r.fires, r.inspections, r.fire) for r in found.collect()}
+    assert got == {("1", 2015): (1, 1, 0, 1), ("1", 2016): (3, 2, 1, 0), ("2", 2015): (0, 0, 0, 0),
+                   ("2", 2016): (0, 0, 0, 1), ("3", 2015): (0, 0, 0, 0), ("3", 2016): (0, 0, 0, 0)}

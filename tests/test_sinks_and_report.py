@@ -1,5 +1,7 @@
 """Sinks round-trip exactly; dashboard queries follow their filter and order rules."""
 
+import datetime as dt
+
 from pyspark.sql import types as T
 
 from emberline.operators import report as R
@@ -64,3 +66,16 @@ def test_writers_leave_earlier_results_and_other_files(spark, tmp_path):
     write_and_read(spark, df.limit(1), str(foreign))
     assert first.count() == len(ROWS)
     assert (foreign / "keep.txt").read_text() == "data written by someone else"
+
+
+def test_hindsight_counts_burned_addresses_by_band(spark):
+    day = dt.date.fromisoformat
+    run = day("2016-01-01")
+    scores = spark.createDataFrame([(run, str(i), "A ST", s) for i, s in enumerate((0.95, 0.9, 0.2, 0.0))],
+                                   "run_date date, house_number string, street string, risk_score double")
+    calls = spark.createDataFrame(
+        [("0", "A ST", run, 1), ("0", "A ST", day("2016-05-01"), 1), ("2", "A ST", day("2016-12-31"), 1),
+         ("1", "A ST", day("2017-01-01"), 1), ("3", "A ST", day("2016-02-01"), 0)],
+        "house_number string, street string, call_date date, fire int")
+    got = {r.band: (r.n_addresses, r.n_burned, r.captured) for r in R.score_hindsight(scores, calls, ["2016-01-01"]).collect()}
+    assert got == {10: (1, 1, 0.5), 9: (1, 0, 0.5), 2: (1, 1, 1.0), 0: (1, 0, 1.0)}

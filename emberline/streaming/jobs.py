@@ -119,19 +119,18 @@ def area_year_labels(spark: SparkSession, source: str, assessments: DataFrame, p
                      out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Block-group x year fire labels kept current as calls arrive; returns the table.
 
-    The address -> block group lookup is written once and joined to the stream;
-    state per block-group-year is its set of distinct (date, code) pairs.
+    The address -> block group lookup is written once and joined to the stream.
+    The state has one small entry per distinct call and one per block-group-year.
     """
     groups = write_and_read(spark, G.address_block_groups(
         A.address_parcel_crosswalk(assessments), G.parcel_crosswalk(parcels)), f"{out}-lookup")
     calls = cleaned_call_stream(read_stream(spark, source, INCIDENTS, files_per_trigger))
-    placed = calls.join(groups, ["house_number", "street"])
+    placed = calls.join(groups, ["house_number", "street"]).dropDuplicates(["tract", "block_group", "call_date", "code"])
     agg = (placed.groupBy("tract", "block_group", F.year("call_date").alias("year"))
            .agg(F.max("fire").alias("fire"),
                 F.min(F.when(F.col("fire") == 1, F.col("call_date"))).alias("first_fire"),
-                F.collect_set(F.struct("call_date", "code")).alias("_calls")))
-    labels = agg.select("tract", "block_group", "year", F.col("fire").cast("int"), "first_fire",
-                        F.size("_calls").cast("bigint").alias("n_calls"))
+                F.count("*").alias("n_calls")))
+    labels = agg.select("tract", "block_group", "year", F.col("fire").cast("int"), "first_fire", "n_calls")
     keys = ["tract", "block_group", "year"]
     _run(_start(labels, checkpoint, "update", sink=_log_updates(out)))
     return _current_rows(spark, out, keys, ["fire", "first_fire", "n_calls"])

@@ -126,3 +126,13 @@ def test_license_notices_and_their_wording(documents):
         assert [n.license for n in rows[i].notices] == [name]
         assert texts[i][rows[i].notices[0].start:rows[i].notices[0].end] == notice
     assert [[n.license for n in r.notices] for r in rows[-5:]] == [[], [], [], [], ["MIT"]]
+
+
+def test_every_notice_is_reported_at_its_own_place():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES)
+    notices = list(licenses.TEMPLATES.values())
+    # Made-up lines that list several licenses.
+    for listed in (["Released under the MIT License", "Licensed under the Apache License, Version 2.0"], notices, notices[::-1]):
+        text = ". ".join(listed) + "."
+        assert [text[n["start"]:n["end"]] for n in finder.find(text)] == listed
+    assert finder.find("This work is licensed under the GNU General Public License") == []

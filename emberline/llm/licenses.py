@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .license_wordings import wordings
+
 # Notices as their licenses recommend them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -183,14 +185,23 @@ class NoticeFinder:
         return kept
 
 
+def known_templates() -> dict[str, list[str]]:
+    """The recommended notices and all other wordings of each license, each wording once."""
+    more = wordings()
+    texts = {license: [*([TEMPLATES[license]] if license in TEMPLATES else []), *more.get(license, [])]
+             for license in {**TEMPLATES, **more}}
+    return {license: list({" ".join(WORD.findall(_spelled(t))) + t[:1] * t.startswith(CONTINUES): t for t in reversed(ts)}.values())
+            for license, ts in texts.items()}
+
+
 def find_notices(docs: DataFrame, text: str = "text", output: str = "notices",
                  templates: dict[str, str | Iterable[str]] | None = None) -> DataFrame:
     """Add the license notices of every whole text, in order of their place.
 
-    ``templates`` has one or more wordings of each license's notice. Null,
-    empty and unlicensed texts get an empty array.
+    ``templates`` has one or more wordings of each license's notice, by default
+    all that are known. Null, empty and unlicensed texts get an empty array.
     """
-    known = TEMPLATES if templates is None else templates
+    known = known_templates() if templates is None else templates
 
     @F.arrow_udf(_NOTICE)
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

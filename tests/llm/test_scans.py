@@ -1,6 +1,7 @@
 """Personal data, credentials, URLs and licenses, against plain Python rules."""
 
 import random
+import textwrap
 
 import brute
 import pytest
@@ -136,3 +137,22 @@ def test_every_notice_is_reported_at_its_own_place():
         text = ". ".join(listed) + "."
         assert [text[n["start"]:n["end"]] for n in finder.find(text)] == listed
     assert finder.find("This work is licensed under the GNU General Public License") == []
+
+
+def test_licenses_are_known_in_all_their_wordings():
+    finder = licenses.NoticeFinder(licenses.known_templates())
+    # Made-up file headers around the licenses' own wording.
+    for text, expected in {
+            "Licensed under the MIT License": ["MIT"],
+            "# SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+            "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General "
+            "Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your "
+            "option) any later version.": ["GPL-3.0"],
+            "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser "
+            "General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or "
+            "(at your option) any later version.": ["LGPL-2.1"],
+            "I lost my license. MIT is a school, as is Harvard or MIT": []}.items():
+        assert [n["license"] for n in finder.find(text)] == expected, text
+    for license, wordings in licenses.known_templates().items():
+        wrapped = textwrap.fill(max(wordings, key=len), 80)
+        assert [n["license"] for n in finder.find(f"{FILLER}\n{wrapped}\n{FILLER}")] == [license]

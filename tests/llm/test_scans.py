@@ -40,6 +40,17 @@ def test_checksums_and_context_decide(documents):
     assert found[0].personal_data[0].text == "GB82 WEST 1234 5698 7654 32"
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Published sample numbers, of lengths that are and are not a multiple of four.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "BE68539007547034",
+               "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{n} {after}" for n in numbers for after in ("BIC CAIXESBB", "EUR 20", "1500", "20 EUR", "now", numbers[0])]
+    rows = personal_data.find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        found = [s.text for s in row.personal_data if s.kind == "iban"]
+        assert found == [n for n in numbers if text.startswith(n)] + [numbers[0]] * text.endswith(f" {numbers[0]}"), text
+
+
 def test_credentials_match_plain_rules(documents):
     texts = odd_texts()
     found = {r.repository: r.findings for r in credentials.scan_credentials(documents(texts)).collect()}

@@ -1,8 +1,8 @@
-"""Leaked credentials, told from copied examples by how many owners share them.
+"""Leaked credentials, told from copied examples by how many owners and repositories share them.
 
 Patterns propose candidates. A keyed hash of each value is counted over the
-whole corpus: a value that many owners have is a documentation example, one
-that stays with its owner looks live.
+whole corpus: a value that many owners have, or very many repositories of few
+owners, is a documentation example; one that stays in its place looks live.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ HEX_VALUE = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 # Long tokens of mixed case with digits: weak evidence, so only owner-specific ones count.
 MIXED_TOKEN = r"(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{32,}+"
 EXAMPLE_OWNERS = 3
+# An owner may repeat a live value in a number of places, so this takes many more.
+EXAMPLE_REPOSITORIES = 100
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
@@ -52,13 +54,15 @@ def value_ownership(found: DataFrame) -> DataFrame:
 
 
 def scan_credentials(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source",
-                     example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                     example_owners: int = EXAMPLE_OWNERS,
+                     example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Findings of every document: (repository, text_hash, findings).
 
     Each finding is (start, rank, end, kind, owners, repositories, live); it is
-    live while fewer than ``example_owners`` owners have its value. Rows that
-    repeat a repository and text give one result; null texts have no findings.
-    An empty table gives an empty result.
+    live while fewer than ``example_owners`` owners and fewer than
+    ``example_repositories`` repositories have its value. Rows that repeat a
+    repository and text give one result; null texts have no findings. An empty
+    table gives an empty result.
     """
     scanned = materialise(docs.select(
         F.col(repository).alias("repository"), F.col(owner).alias("owner"),
@@ -71,7 +75,7 @@ def scan_credentials(docs: DataFrame, text: str = "text", repository: str = "doc
               .groupBy("repository", "text_hash")
               .agg(F.sort_array(F.collect_set(F.struct(
                   "start", "rank", "end", "kind", "owners", "repositories",
-                  (F.col("owners") < example_owners).alias("live")))).alias("findings")))
+                  ((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live")))).alias("findings")))
     empty = scanned.where(F.size("found") == 0).select(
         "repository", "text_hash", F.array().cast(judged.schema["findings"].dataType).alias("findings"))
     return judged.unionByName(empty.distinct())

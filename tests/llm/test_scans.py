@@ -72,6 +72,16 @@ def test_widely_shared_values_are_examples(documents, clashing):
     assert (finding.owners, finding.repositories, finding.live) == (4, 4, False)
 
 
+def test_values_copied_widely_within_one_source_are_examples(documents):
+    # Made-up keys: one in very many documents of a source, one in a few.
+    example, live = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "OWNED123" * 2
+    copies = credentials.EXAMPLE_REPOSITORIES
+    texts = [f"use {example} in document {i}" for i in range(copies)] + [f"key {live} in document {i}" for i in range(5)]
+    out = {r.doc_id: r.text for r in credentials.redact_live_credentials(documents(texts)).collect()}
+    assert [out[i] for i in range(copies)] == texts[:copies]
+    assert all(out[copies + i] == f"key <CREDENTIAL> in document {i}" for i in range(5))
+
+
 def test_overlapping_credentials_are_cut_once(documents):
     out = credentials.redact_live_credentials(documents(["é token=" + "ab" * 14 + " end"])).first().text
     assert out == "é <CREDENTIAL> end"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, credentials, licenses, mixing, personal_data, quality, simhash, toxicity, url_rules,
+from . import (bpe, credentials, decontamination, licenses, mixing, personal_data, quality, simhash, toxicity, url_rules,
                vector_join)
 from .text import span_list
 
@@ -107,6 +107,17 @@ def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     return vector_join.near_copies(_table(spark, root, "embeddings")).withColumnRenamed("key", "vec_id")
 
 
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a benchmark passage, and the benchmark items found."""
+    found = decontamination.benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        F.col("key").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"))
+
+
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice in the documents, with its place and its differences in wording."""
     found = licenses.find_notices(_table(spark, root, "documents").select("doc_id", "text"))

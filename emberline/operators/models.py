@@ -1,7 +1,7 @@
 """Model designs, fits and scores on Spark.
 
-Design matrices are built from named feature expressions, so importances keep
-their names; missing values take training means. A fit learns from a bounded
+Features are named numbers, one-hot categories and terms of fitted vocabularies, kept
+in one sparse vector, so importances keep their names; missing numbers take training means. A fit learns from a bounded
 number of labelled rows, chosen by a hash of their keys and put in key order,
 so it does not depend on how the data is laid out. Independent fits run as one
 Spark task each, and rows are scored where they are.
@@ -16,15 +16,17 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .trees import BoostPreset, ForestPreset, Matrix, StumpPreset, Trees, fit_forest, joined
+from .vectors import SparseRows, Vocabulary
 
 # A model is fitted on at most this many labelled rows.
 MAX_FIT_ROWS = 10_000
 TREES_PER_TASK = 50
+# Numbers that a scoring task lays out in full at a time (32 MB).
+CELLS_AT_ONCE = 1 << 22
 
 # Forest presets: the feature sweep, the tuned default and the comparison run.
 FOREST_SWEEP = ForestPreset(trees=65)
@@ -37,9 +39,19 @@ STUMPS = StumpPreset()
 
 # ----------------------------------------------------------------- design
 
+@dataclass(frozen=True)
+class TermFeatures:
+    """One feature per vocabulary term, named with ``prefix``; see ``Vocabulary.encode``."""
+
+    prefix: str
+    vocabulary: Vocabulary
+    terms: Column
+    counts: Column | None = None
+
+
 @dataclass
 class Design:
-    """Named features: numeric expressions (imputed) plus one-hot categories.
+    """Named features: numeric expressions (imputed), terms, and one-hot categories.
 
     Categories are indexed on training rows with an extra slot for unseen or
     null values, which the encoder drops, so they encode as all zeros; the
@@ -48,6 +60,7 @@ class Design:
     names: list[str]
     exprs: list[Column]
     means: list[float | None]
+    terms: list[TermFeatures] = field(default_factory=list)
     categories: list[str] = field(default_factory=list)
     indexer: object = None
     encoder: object = None
@@ -55,15 +68,19 @@ class Design:
     @property
     def feature_names(self) -> list[str]:
         labels = self.indexer.labelsArray if self.indexer is not None else []
-        return self.names + [f"{c}={v}" for c, ls in zip(self.categories, labels) for v in ls]
+        return (self.names + [t.prefix + term for t in self.terms for term in t.vocabulary.terms]
+                + [f"{c}={v}" for c, ls in zip(self.categories, labels) for v in ls])
 
     def assemble(self, df: DataFrame, keep=()) -> DataFrame:
         """Add an imputed ``features`` vector (named slots) to ``df``."""
         cols = [F.coalesce(e.cast("double"), F.lit(float(m) if m is not None else 0.0)).alias(f"_f{i}")
                 for i, (e, m) in enumerate(zip(self.exprs, self.means))]
         cats = [F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(self.categories)]
-        wide = df.select(*keep, *cols, *cats)
-        inputs = [f"_f{i}" for i in range(len(cols))]
+        # The assembler needs to know how long each vector is.
+        found = [t.vocabulary.encode(t.terms, t.counts).alias(
+            f"_t{i}", metadata={"ml_attr": {"num_attrs": len(t.vocabulary.terms)}}) for i, t in enumerate(self.terms)]
+        wide = df.select(*keep, *cols, *found, *cats)
+        inputs = [f"_f{i}" for i in range(len(cols))] + [f"_t{i}" for i in range(len(found))]
         if self.categories:
             wide = self.encoder.transform(self.indexer.transform(wide))
             inputs += [f"_o{i}" for i in range(len(self.categories))]
@@ -72,7 +89,7 @@ class Design:
 
 
 def fit_design(train: DataFrame, named: list[tuple[str, Column]], impute=None,
-               categories=()) -> Design:
+               categories=(), terms=()) -> Design:
     """Fix the feature list, learn imputation means and category levels on training rows.
 
     ``impute`` names the numeric features that can be missing (default: all);
@@ -98,24 +115,18 @@ def fit_design(train: DataFrame, named: list[tuple[str, Column]], impute=None,
         encoder = OneHotEncoder(inputCols=[f"_i{i}" for i in range(len(cats))],
                                 outputCols=[f"_o{i}" for i in range(len(cats))],
                                 dropLast=True).fit(indexer.transform(raw))
-    return Design(names, exprs, means, cats, indexer, encoder)
+    return Design(names, exprs, means, list(terms), cats, indexer, encoder)
 
 
 # ----------------------------------------------------------------- fits and scores
 
-def _feature_rows(features: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
-    if isinstance(features, pa.ChunkedArray):
-        features = features.combine_chunks()
-    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), width)
-
-
 def training_matrix(frame: DataFrame, design: Design, keys: list[str], label: str = "fire",
                     max_rows: int = MAX_FIT_ROWS) -> Matrix:
     """Up to ``max_rows`` labelled rows of an assembled frame, in key order."""
     chosen = frame.where(F.col(label).isNotNull()).select(
-        *keys, F.col(label).cast("double").alias("_y"), vector_to_array("features").alias("_x"))
+        *keys, F.col(label).cast("double").alias("_y"), F.col("features").alias("_x"))
     rows = chosen.orderBy(F.xxhash64(*keys), *keys).limit(max_rows).orderBy(*keys).select("_x", "_y").toArrow()
-    return Matrix(_feature_rows(rows["_x"], len(design.feature_names)), rows["_y"].to_numpy())
+    return Matrix(SparseRows.read(rows["_x"], len(design.feature_names)), rows["_y"].to_numpy())
 
 
 def fit_each(spark: SparkSession, fits: list[Callable[[], Trees]]) -> list[Trees]:
@@ -153,11 +164,12 @@ def score_each(frame: DataFrame, design: Design, chances: Callable[[np.ndarray],
 
     @F.arrow_udf("array<double>")
     def score(features: pa.Array) -> pa.Array:
-        found = chances(_feature_rows(features, width))
+        blocks = [chances(x) for x in SparseRows.read(features, width).blocks(CELLS_AT_ONCE)]
+        found = np.concatenate(blocks) if blocks else np.empty((0, 1))
         bounds = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel()))
 
-    scored = frame.select(*keep, F.posexplode(score(vector_to_array("features"))).alias("setting", "risk_score"))
+    scored = frame.select(*keep, F.posexplode(score("features")).alias("setting", "risk_score"))
     hit = F.col("risk_score") > 0.5 if strict else F.col("risk_score") >= 0.5
     return scored.withColumn("fire_pred", hit.cast("int"))
 

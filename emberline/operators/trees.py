@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from .vectors import SparseRows
+
 
 @dataclass(frozen=True)
 class ForestPreset:
@@ -47,12 +49,12 @@ class Matrix:
     feature go right. Features with one value have no slots.
     """
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray):
+    def __init__(self, features: np.ndarray | SparseRows, labels: np.ndarray):
         self.labels = np.asarray(labels, float)
         self.width = features.shape[1]
         thresholds, first = [], {}
         rows, slots, count = [np.empty(0, int)], [np.empty(0, int)], 0
-        for feature, column in enumerate(features.T):
+        for feature, column in enumerate(features.T) if isinstance(features, np.ndarray) else features.columns():
             values, ranks = np.unique(column, return_inverse=True)
             if len(values) > 1:
                 above = np.flatnonzero(ranks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from calendar import monthrange
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import commercial as K
@@ -13,6 +13,7 @@ from ..operators import evaluate as E
 from ..operators import models as M
 from ..operators import trees as T
 from ..operators.report import mean_band_by_dimension
+from ..operators.vectors import fit_vocabulary
 from ..session import table_path
 from ..sources.files import write_and_read, write_run_partition
 from .commercial import AS_OF, MONTHS, CommercialInputs
@@ -42,20 +43,13 @@ def fit_boosted_trees(spark: SparkSession, root: str, as_of: str = AS_OF, months
     return M.score(frame.where(~train), design, model, DAY + ["fire"])
 
 
-def _seen(train: DataFrame, values: Column) -> list[str]:
-    """Values that occur in the training rows, in order."""
-    return [r.value for r in train.select(F.explode(values).alias("value")).distinct()
-            .where("value is not null").orderBy("value").collect()]
-
-
 def day_design(train: DataFrame) -> M.Design:
     """Profile measures and categories, and the codes, results and violations seen in training."""
-    named = [(n, F.col(n)) for n in MEASURES]
-    named += [(f"code={v}", F.array_contains("codes", v)) for v in _seen(train, F.col("codes"))]
-    for column, prefix in (("result_counts", "result"), ("violation_counts", "violation")):
-        named += [(f"{prefix}={v}", F.coalesce(F.col(column)[F.lit(v)], F.lit(0)))
-                  for v in _seen(train, F.map_keys(column))]
-    return M.fit_design(train, named, impute=MEASURES, categories=CATEGORIES)
+    terms = [M.TermFeatures("code=", fit_vocabulary(train, F.col("codes")), F.col("codes"))]
+    for column, prefix in (("result_counts", "result="), ("violation_counts", "violation=")):
+        found = F.map_keys(column)
+        terms.append(M.TermFeatures(prefix, fit_vocabulary(train, found), found, F.map_values(column)))
+    return M.fit_design(train, [(n, F.col(n)) for n in MEASURES], categories=CATEGORIES, terms=terms)
 
 
 def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,

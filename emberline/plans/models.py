@@ -21,6 +21,7 @@ from ..operators import features as X
 from ..operators import models as M
 from ..operators import trees as T
 from ..operators.selection import candidate_thresholds
+from ..operators.vectors import Vocabulary
 from ..session import table_path
 from ..sources.census import census_count_columns
 from ..sources.files import write_and_read, write_run_partition
@@ -30,7 +31,6 @@ KEYS = ["year", "tract", "block_group"]
 BASE_FEATURES = ["nonfire_calls", "inspections", "lien_amount", "liens_satisfied", "n_liens",
                  "lot_area", "sale_price", "building_value", "land_value"]
 CATEGORIES = ["muni_desc", "school_desc", "neigh_desc", "tax_desc", "owner_desc", "use_desc"]
-MAPS = {prefix: m for m, prefix in X.COUNT_MAPS.items()}
 SCORE_COLUMNS = ["tract", "block_group", "year", "fire", "risk_score", "fire_pred"]
 
 # Grid of the forest search: depth (None = no limit) x feature sampling x trees.
@@ -48,12 +48,12 @@ RESULTS = ["tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "kap
 def residential_design(panel: DataFrame, train: Column) -> M.Design:
     """Numeric, kept count and one-hot features, learned on the rows where ``train`` holds."""
     kept = [r.feature for r in X.kept_count_features(panel, train).where("kept").orderBy("feature").collect()]
-    numeric = BASE_FEATURES + census_count_columns()
-    named = [(c, F.col(c)) for c in numeric]
-    for feature in kept:
-        prefix, key = feature.split("=", 1)
-        named.append((feature, F.coalesce(F.col(MAPS[prefix + "="])[key], F.lit(0))))
-    return M.fit_design(panel.where(train), named, impute=numeric, categories=CATEGORIES)
+    terms = []
+    for column, prefix in X.COUNT_MAPS.items():
+        vocabulary = Vocabulary(tuple(f.removeprefix(prefix) for f in kept if f.startswith(prefix)))
+        terms.append(M.TermFeatures(prefix, vocabulary, F.map_keys(column), F.map_values(column)))
+    return M.fit_design(panel.where(train), [(c, F.col(c)) for c in BASE_FEATURES + census_count_columns()],
+                        categories=CATEGORIES, terms=terms)
 
 
 class ResidentialData:

@@ -69,7 +69,7 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
     test = design.assemble(rows.where(F.col("split") == "test"), DAY + ["fire"] + CATEGORIES)
     scored = M.score(test, design, model, DAY + ["fire"] + CATEGORIES).select(
         *DAY, F.col("fire").alias("label"), "fire_pred", "risk_score", *CATEGORIES)
-    scored = write_and_read(spark, scored, table_path(spark, "address_scores"))
+    scored = write_and_read(spark, scored, table_path(spark, "address_scores"), publish=True)
     write_run_partition(scored, table_path(spark, "address_score_snapshots"), run)
     cutoff, _ = K.holdout_window(as_of, months)
     metrics = E.run_metrics(E.confusion_matrix(scored, "label", "fire_pred")).withColumn("cutoff", cutoff)

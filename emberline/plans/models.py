@@ -238,7 +238,7 @@ def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
     run = _run_id(run_id)
     tuned = _tuned_run(ResidentialData(spark, root, train_end), validate_end, test_year, run)
     scored = write_and_read(spark, tuned.scored.select("tract", "block_group", "year", "fire", "fire_pred",
-                                                       "risk_score"), table_path(spark, "area_scores"))
+                                                       "risk_score"), table_path(spark, "area_scores"), publish=True)
     reports = {
         "area_test_metrics": E.run_metrics(E.confusion_matrix(scored, "fire", "fire_pred")),
         "area_classification_report": E.classification_report(scored, "fire", "fire_pred"),

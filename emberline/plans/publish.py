@@ -47,6 +47,11 @@ def publish_address_scores(spark: SparkSession, root: str, scores: DataFrame,
     return read_csv(spark, write_csv(df, table_path(spark, "published_scores")), PUBLISHED_SCHEMA)
 
 
+def published_scores(spark: SparkSession) -> DataFrame:
+    """The published table as the last run left it, for dashboards that run apart from the jobs."""
+    return read_csv(spark, table_path(spark, "published_scores"), PUBLISHED_SCHEMA)
+
+
 def export_filtered_scores(spark: SparkSession, published: DataFrame,
                            band_range=R.BAND_RANGE, facets: dict | None = None) -> DataFrame:
     """Export the dashboard's filtered rows as one headered CSV folder; read back."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.operators import report as R
@@ -42,6 +43,23 @@ def test_run_partitions_replace_only_their_run(spark, tmp_path):
     assert counts == {"2018-01-01": 5, "2018-02-01": 5}
 
 
+def test_any_reader_sees_only_the_last_run(spark, tmp_path):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    table, store, notes = str(tmp_path / "published"), str(tmp_path / "runs"), tmp_path / "published" / "notes.txt"
+    first = write_csv(df, table)
+    notes.write_text("made up: a file of someone else")
+    write_csv(df.limit(2), table)
+    assert read_csv(spark, table, SCHEMA).count() == 2 and read_csv(spark, first, SCHEMA).count() == len(ROWS)
+    assert notes.exists()
+    for run, rows in (("a b/1", df), ("2", df), ("2", df.limit(3))):
+        write_run_partition(rows, store, run)
+    plain = spark.read.parquet(store).groupBy(F.col("run_id").cast("string")).count().collect()
+    assert {tuple(r) for r in plain} == {("a b/1", 5), ("2", 3)}
+    earlier = write_and_read(spark, df, str(tmp_path / "scores"), publish=True)
+    write_and_read(spark, df.limit(1), str(tmp_path / "scores"), publish=True)
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == 1 and earlier.count() == len(ROWS)
+
+
 def test_filters_bands_and_pages(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     assert R.filtered_row_count(df).first().n_rows == 3

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from compare import rows_of_spark
 from emberline.operators import incidents as I
+from emberline.plans import streams
 from emberline.sources.liens import lien_records
 from emberline.sources.tables import read_table
 from emberline.streaming import jobs as S
@@ -55,3 +56,22 @@ def test_lien_pages_land_once(spark, data_dir, tmp_path):
     got = S.land_liens(spark, str(src), out, cp, files_per_trigger=1)
     want = lien_records(read_table(spark, root, "lien_pages"), keep_page_id=True)
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+
+
+def test_streams_start_over_when_an_input_file_is_replaced(spark, data_dir, tmp_path):
+    odd = os.path.join(data_dir, "odd")
+    names = ("incidents", "lien_pages", "assessments", "parcels")
+    tables = {name: pq.read_table(os.path.join(odd, f"{name}.parquet")) for name in names}
+    jobs = [streams.stream_incident_dedup, streams.stream_incident_daily_rollup, streams.stream_area_year_labels,
+            streams.stream_lien_landing]
+
+    def results(root, shares):
+        for name, share in shares.items():
+            os.makedirs(root, exist_ok=True)
+            pq.write_table(tables[name].slice(0, int(tables[name].num_rows * share)), os.path.join(root, f"{name}.parquet"))
+        return [rows_of_spark(job(spark, root)) for job in jobs]
+
+    changed = str(tmp_path / "changed")
+    first = results(changed, dict.fromkeys(names, 1) | {"incidents": 0.2, "lien_pages": 0.2})
+    assert results(changed, {}) == first
+    assert results(changed, {"incidents": 1, "lien_pages": 1}) == results(str(tmp_path / "fresh"), dict.fromkeys(names, 1)) != first

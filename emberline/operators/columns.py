@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,21 @@ def drop_sparse_columns(df: DataFrame, min_count: int = 4000, min_fraction: floa
     return counts.select("column_name", "non_null", kept.alias("kept"))
 
 
+def match_columns(df: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Select and rename columns by pattern: ``patterns`` maps output names to regular expressions.
+
+    A pattern must fit exactly one whole column name, in any case; otherwise the
+    error names the pattern and what it found.
+    """
+    chosen = []
+    for name, pattern in patterns.items():
+        found = [c for c in df.columns if re.fullmatch(pattern, c, re.IGNORECASE)]
+        if len(found) != 1:
+            raise ValueError(f"{pattern!r} should fit one column for {name!r}, but fits {found or 'none'} of {df.columns}")
+        chosen.append(F.col(f"`{found[0]}`").alias(name))
+    return df.select(*chosen)
+
+
 def kept_columns(decisions: DataFrame) -> list[str]:
     """Names of the kept columns (a column list is small driver-side state)."""
     return [r.column_name for r in decisions.filter("kept").select("column_name").collect()]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import months_before
-from .profile import entity_profile
+from .profile import entity_profile, rows_at_group_max
 
 ADDRESS = ("house_number", "street")
 
@@ -32,6 +32,22 @@ def address_profile(commercial: DataFrame) -> DataFrame:
     return prof.select(*PROFILE_COLUMNS)
 
 
+def tied_address_categories(commercial: DataFrame) -> DataFrame:
+    """Categories whose most frequent value is shared by several, with all of them.
+
+    ``chosen`` marks the value that ``address_profile`` shows, the first in order.
+    """
+    pairs = F.array(*[F.struct(F.lit(out).alias("category"), F.col(source).alias("value"))
+                      for out, source in ADDRESS_MODES.items()])
+    category = [*ADDRESS, "category"]
+    votes = _addressed(commercial).select(*ADDRESS, F.inline(pairs)).where("value is not null").groupBy(
+        *category, "value").agg(F.count("*").alias("n_parcels"))
+    tied = Window.partitionBy(*category)
+    return (rows_at_group_max(votes, category, "n_parcels")
+            .select("*", F.count("*").over(tied).alias("_values"), (F.min("value").over(tied) == F.col("value")).alias("chosen"))
+            .where("_values > 1").drop("_values"))
+
+
 def inspections_at_addresses(findings: DataFrame, commercial: DataFrame) -> DataFrame:
     """Inspection findings with the address of their parcel."""
     parcels = _addressed(commercial).select(F.col("parid").alias("parcel"), *ADDRESS)

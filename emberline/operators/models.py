@@ -1,10 +1,12 @@
 """Model designs, fits and scores on Spark.
 
 Features are named numbers, one-hot categories and terms of fitted vocabularies, kept
-in one sparse vector, so importances keep their names; missing numbers take training means. A fit learns from a bounded
-number of labelled rows, chosen by a hash of their keys and put in key order,
-so it does not depend on how the data is laid out. Independent fits run as one
-Spark task each, and rows are scored where they are.
+in one sparse vector, so importances keep their names; missing numbers take training means.
+Single forests are grown by Spark on all labelled rows. Boosted models, and the many
+forests of a search, take a Spark job per level and tree that way; they learn from a
+bounded number of labelled rows, chosen by a hash of their keys and put in key
+order, one Spark task per fit. Either way a fit does not depend on how the data
+is laid out, and rows are scored where they are.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from .vectors import SparseRows, Vocabulary
 # A model is fitted on at most this many labelled rows.
 MAX_FIT_ROWS = 10_000
 TREES_PER_TASK = 50
+# Spark grows no deeper trees.
+SPARK_MAX_DEPTH = 30
 # Numbers that a scoring task lays out in full at a time (32 MB).
 CELLS_AT_ONCE = 1 << 22
 
@@ -153,6 +159,32 @@ def fit_forests(spark: SparkSession, wanted: list[tuple[Matrix, ForestPreset, np
     return [joined([p for (j, _), p in zip(blocks, parts) if j == i]) for i in range(len(wanted))]
 
 
+def grow_forest(frame: DataFrame, keys: list[str], preset: ForestPreset,
+                label: str = "fire") -> RandomForestClassificationModel:
+    """A forest fitted by Spark on all labelled rows of an assembled frame.
+
+    Rows are dealt and ordered by key, as the draws of a tree depend on both. Both labels are
+    declared, so rows without a fire still give a model.
+    """
+    both = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
+    dealt = frame.where(F.col(label).isNotNull()).repartition(
+        int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys)
+    forest = RandomForestClassifier(numTrees=preset.trees, maxDepth=preset.depth or SPARK_MAX_DEPTH,
+                                    featureSubsetStrategy=preset.max_features, seed=preset.seed)
+    return forest.fit(dealt.select("features", F.col(label).cast("double").alias("label", metadata=both)))
+
+
+def forest_scores(frame: DataFrame, model: RandomForestClassificationModel, keep: list[str]) -> DataFrame:
+    """Fire probability (the mean share of fires in the leaves a row reaches) and 0/1 prediction."""
+    scored = model.transform(frame).select(*keep, F.get(vector_to_array("probability"), F.lit(1)).alias("risk_score"))
+    return scored.withColumn("fire_pred", (F.col("risk_score") >= 0.5).cast("int"))
+
+
+def forest_importances(model: RandomForestClassificationModel, names: list[str]) -> list[tuple[str, float]]:
+    """Named impurity importances, which sum to 1 if any tree splits."""
+    return list(zip(names, model.featureImportances.toArray().tolist()))
+
+
 def score_each(frame: DataFrame, design: Design, chances: Callable[[np.ndarray], np.ndarray], keep: list[str],
                strict: bool = False) -> DataFrame:
     """Score every row under several settings: ``keep``, setting (from 0), risk_score, fire_pred.

@@ -8,7 +8,10 @@ from ..operators import incidents as I
 from ..operators import inspections as P
 from ..operators.liens import clean_liens as _clean_liens
 from ..session import table_path
+from ..sources.census import KEYS, read_json_matrix
+from ..sources.census import land_census as merge_census
 from ..sources.files import write_and_read
+from ..sources.tables import census_codes
 from .common import Sources
 
 
@@ -70,3 +73,12 @@ def land_census(spark: SparkSession, root: str) -> DataFrame:
     """The four census extracts merged into one count table; written as a table."""
     df = Sources(spark, root).census()
     return write_and_read(spark, df, table_path(spark, "census"))
+
+
+def land_census_answers(spark: SparkSession, answers: dict[str, str]) -> DataFrame:
+    """The census service's JSON answers merged into one count table; written as a table.
+
+    ``answers`` maps each census table to the folder of its answers.
+    """
+    tables = {name: read_json_matrix(spark, path, [*census_codes(name), *KEYS]) for name, path in answers.items()}
+    return write_and_read(spark, merge_census(tables), table_path(spark, "census_answers"), publish=True)

@@ -59,6 +59,11 @@ def address_profile(spark: SparkSession, root: str) -> DataFrame:
     return CommercialInputs(spark, root).profile
 
 
+def tied_address_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Address categories that only the tie rule of the profile could settle, with all tied values."""
+    return K.tied_address_categories(CommercialInputs(spark, root).parcels)
+
+
 def incident_inspection_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each commercial call paired with the earlier inspections of its year."""
     c = CommercialInputs(spark, root)

@@ -13,6 +13,7 @@ from functools import reduce
 from itertools import product
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from ..operators import evaluate as E
 from ..operators import features as X
 from ..operators import models as M
 from ..operators import trees as T
-from ..operators.selection import candidate_thresholds
+from ..operators.selection import candidate_thresholds, narrow_features
 from ..operators.vectors import Vocabulary
 from ..session import table_path
 from ..sources.census import census_count_columns
@@ -45,15 +46,17 @@ IMPORTANCES = "feature string, importance double"
 RESULTS = ["tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "kappa", "hard_auc"]
 
 
+def count_terms(panel: DataFrame, train: Column) -> list[M.TermFeatures]:
+    """The panel's call, result and violation counts that occur often enough where ``train`` holds."""
+    kept = [r.feature for r in X.kept_count_features(panel, train).where("kept").orderBy("feature").collect()]
+    return [M.TermFeatures(prefix, Vocabulary(tuple(f.removeprefix(prefix) for f in kept if f.startswith(prefix))),
+                           F.map_keys(column), F.map_values(column)) for column, prefix in X.COUNT_MAPS.items()]
+
+
 def residential_design(panel: DataFrame, train: Column) -> M.Design:
     """Numeric, kept count and one-hot features, learned on the rows where ``train`` holds."""
-    kept = [r.feature for r in X.kept_count_features(panel, train).where("kept").orderBy("feature").collect()]
-    terms = []
-    for column, prefix in X.COUNT_MAPS.items():
-        vocabulary = Vocabulary(tuple(f.removeprefix(prefix) for f in kept if f.startswith(prefix)))
-        terms.append(M.TermFeatures(prefix, vocabulary, F.map_keys(column), F.map_values(column)))
     return M.fit_design(panel.where(train), [(c, F.col(c)) for c in BASE_FEATURES + census_count_columns()],
-                        categories=CATEGORIES, terms=terms)
+                        categories=CATEGORIES, terms=count_terms(panel, train))
 
 
 class ResidentialData:
@@ -77,8 +80,8 @@ def fit_random_forest(spark: SparkSession, root: str, preset: T.ForestPreset = M
                       train_end: int = X.VALIDATE_END, test_year: int = X.TEST_END) -> DataFrame:
     """Forest fire probabilities for the test year's block groups."""
     data = ResidentialData(spark, root, train_end)
-    [model] = M.fit_forests(spark, [(data.until(train_end), preset, None)])
-    return data.score(model, test_year)
+    model = M.grow_forest(data.frame.where(F.col("year") <= train_end), KEYS, preset)
+    return M.forest_scores(data.frame.where(F.col("year") == test_year), model, KEYS + ["fire"]).select(SCORE_COLUMNS)
 
 
 def fit_adaboost(spark: SparkSession, root: str, preset: T.StumpPreset = M.STUMPS,
@@ -92,6 +95,21 @@ def fit_adaboost(spark: SparkSession, root: str, preset: T.StumpPreset = M.STUMP
 
 # ----------------------------------------------------------------- selection and tuning
 
+def selected_panel_features(spark: SparkSession, root: str, chosen: list[str]) -> DataFrame:
+    """Training, validation and test rows of the panel, all narrowed to the ``chosen`` count features.
+
+    ``feature_values`` follows the names in ascending order; they are written as a table.
+    """
+    panel = X.year_split(area_year_panel(spark, root))
+    design = M.fit_design(panel, [], terms=count_terms(panel, F.col("split") == "train"))
+    names = sorted(chosen)
+    write_and_read(spark, spark.createDataFrame(list(enumerate(names)), "position int, feature string"),
+                   table_path(spark, "selected_features"), publish=True)
+    rows = design.assemble(panel, ["tract", "block_group", "year", "split", "fire"])
+    return narrow_features(rows, design.feature_names, names).select(
+        "tract", "block_group", "year", "split", "fire", vector_to_array("features").cast("array<bigint>").alias("feature_values"))
+
+
 @dataclass
 class Selection:
     """Importances on the training years, the sweep over them, and the features it chose."""
@@ -110,7 +128,8 @@ def feature_importance(spark: SparkSession, root: str, train_end: int = X.TRAIN_
                        preset: T.ForestPreset = M.FOREST_SWEEP) -> DataFrame:
     """Named impurity importances of the sweep forest fitted on training years."""
     data = ResidentialData(spark, root, train_end)
-    return spark.createDataFrame(_importances(data, data.until(train_end), preset), IMPORTANCES)
+    model = M.grow_forest(data.frame.where(F.col("year") <= train_end), KEYS, preset)
+    return spark.createDataFrame(M.forest_importances(model, data.design.feature_names), IMPORTANCES)
 
 
 def select_features(data: ResidentialData, rows: T.Matrix, validate_year: int, run_id: str,
@@ -199,7 +218,6 @@ def grid_search(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
 
 @dataclass
 class TunedRun:
-    model: T.Trees
     settings: T.ForestPreset
     importances: list[tuple[str, float]]
     scored: DataFrame
@@ -210,8 +228,11 @@ def _tuned_run(data: ResidentialData, validate_end: int, test_year: int, run_id:
     chosen = select_features(data, data.until(data.train_end), validate_end, run_id)
     best = tune_forest(data, chosen.columns).where("best").first()
     preset = T.ForestPreset(best.trees, best.depth, best.max_features)
-    [model] = M.fit_forests(data.spark, [(data.until(validate_end), preset, chosen.columns)])
-    return TunedRun(model, preset, M.importances(model, data.design), data.score(model, test_year))
+    names = [data.design.feature_names[i] for i in chosen.columns]
+    frame = narrow_features(data.frame, data.design.feature_names, names)
+    model = M.grow_forest(frame.where(F.col("year") <= validate_end), KEYS, preset)
+    scored = M.forest_scores(frame.where(F.col("year") == test_year), model, KEYS + ["fire"]).select(SCORE_COLUMNS)
+    return TunedRun(preset, M.forest_importances(model, names), scored)
 
 
 def refit_and_test(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
@@ -254,19 +275,16 @@ def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
 def _score_parts(parts: list[tuple[DataFrame, Column, Column]], preset: T.ForestPreset, keep: list[str]) -> DataFrame:
     """For each (rows, train, test): fit features and forest on its train rows, score its test rows.
 
-    The features of several parts are learned side by side.
+    Several parts are fitted side by side.
     """
-    def learn(part: tuple[DataFrame, Column, Column]) -> tuple[M.Design, DataFrame, T.Matrix]:
+    def score(part: tuple[DataFrame, Column, Column]) -> DataFrame:
         rows, train, test = part
         design = residential_design(rows, train)
-        return design, design.assemble(rows.where(test), keep), M.training_matrix(
-            design.assemble(rows.where(train), KEYS + ["fire"]), design, KEYS)
+        model = M.grow_forest(design.assemble(rows.where(train), KEYS + ["fire"]), KEYS, preset)
+        return M.forest_scores(design.assemble(rows.where(test), keep), model, keep)
 
     with ThreadPoolExecutor(4) as pool:
-        learned = list(pool.map(learn, parts))
-    models = M.fit_forests(parts[0][0].sparkSession, [(matrix, preset, None) for _, _, matrix in learned])
-    return reduce(DataFrame.unionByName, [M.score(frame, design, model, keep)
-                                          for (design, frame, _), model in zip(learned, models)])
+        return reduce(DataFrame.unionByName, pool.map(score, parts))
 
 
 def cross_validated_scores(spark: SparkSession, root: str, k: int = 7, train_end: int = X.TRAIN_END,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import CENSUS_TABLES, census_codes
@@ -53,16 +53,17 @@ def census_count_columns() -> list[str]:
     return [c for name in CENSUS_TABLES for c in census_codes(name)[1:]]
 
 
-def read_json_matrix(spark, path: str, labels: dict[str, str] | None = None) -> DataFrame:
-    """A census API answer (a JSON array of rows, the first row the header) as a table.
+def read_json_matrix(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Census API answers (JSON arrays of rows, the first row the header) as one table of text.
 
-    Every file is one document; rows after the header become rows, named by the
-    header's codes in lower case, or by ``labels`` (code -> name) where given.
-    All values stay text, as the API sends them.
+    Every file below ``path`` is one answer. A value belongs to the column that its
+    own answer's header names at that place, in any case and with spaces for
+    underscores; a column that an answer lacks is null there. Broken JSON raises an error.
     """
-    docs = (spark.read.option("wholetext", True).text(path)
-            .select(F.from_json("value", "array<array<string>>").alias("m")))
-    rows = docs.select(F.col("m")[0].alias("header"), F.posexplode("m").alias("i", "row")).filter("i > 0")
-    header = [h for h in rows.select("header").first()["header"]] if rows.head(1) else []
-    names = [(labels or {}).get(h, h.lower().replace(" ", "_")) for h in header]
-    return rows.select(*[F.col("row")[i].alias(n) for i, n in enumerate(names)])
+    answers = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+               .select(F.from_json("value", "array<array<string>>", {"mode": "FAILFAST"}).alias("answer")))
+    names = F.transform(F.get("answer", F.lit(0)), lambda name: F.replace(F.lower(F.trim(name)), F.lit(" "), F.lit("_")))
+    places = F.array(*[F.array_position(names, c).cast("int") for c in columns])
+    rows = answers.select(places.alias("places"), F.posexplode("answer").alias("number", "row")).where("number > 0")
+    # Places count from 1; 0, for a missing column, leads outside the row.
+    return rows.select(*[F.get("row", F.get("places", F.lit(i)) - 1).alias(c) for i, c in enumerate(columns)])

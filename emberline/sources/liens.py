@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lien fields kept from each record, in output order.
+from ..operators.columns import match_columns
+
+# Lien fields kept from each record, in output order. Landed records may write them in
+# another case, or with a space or nothing for the underscore.
 LIEN_FIELDS = ("pin", "block_lot", "filing_date", "tax_year", "dtd",
                "lien_description", "municipality", "ward", "last_docket_entry",
                "amount", "satisfied", "assignee")
@@ -22,8 +25,8 @@ def lien_records(pages: DataFrame, after_tax_year: int = FIRST_TAX_YEAR_EXCLUDED
     pages with empty or null record lists add nothing.
     """
     exploded = pages.select("page_id", F.inline(F.col("result.records")))
-    cols = (["page_id"] if keep_page_id else []) + list(LIEN_FIELDS)
-    return exploded.filter(F.col("tax_year") > after_tax_year).select(*cols)
+    fields = ("page_id", *LIEN_FIELDS) if keep_page_id else LIEN_FIELDS
+    return match_columns(exploded, {f: f.replace("_", "[_ ]?") for f in fields}).where(F.col("tax_year") > after_tax_year)
 
 
 def read_lien_pages_json(spark, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from emberline.operators import models as M
 from emberline.operators import trees as T
 from emberline.operators.evaluate import binary_metrics
 from emberline.operators.commercial import address_forecast_rows
-from emberline.plans import commercial, commercial_models, models
+from emberline.operators.selection import narrow_features
+from emberline.plans import commercial, commercial_models, models, residential
 
 SMALL = T.ForestPreset(trees=5, depth=4)
 
@@ -58,6 +59,31 @@ def test_fits_do_not_depend_on_layout_or_blocks(spark, planted):
     assert chances[0] == chances[1]
 
 
+def test_spark_forests_recover_the_signal_in_any_layout(planted):
+    design, frame = planted
+    scores = []
+    for rows in (frame.coalesce(1), frame.orderBy(F.desc("id")).repartition(5)):
+        model = M.grow_forest(rows, ["id"], T.ForestPreset(20, 5))
+        scores.append({r.id: (r.fire, r.risk_score, r.fire_pred) for r in M.forest_scores(rows, model, ["id", "fire"]).collect()})
+    assert scores[0] == scores[1]
+    assert all(0 <= p <= 1 and pred == (p >= 0.5) for _, p, pred in scores[0].values())
+    assert sum(fire == pred for fire, _, pred in scores[0].values()) > 0.95 * len(scores[0])
+    found = dict(M.forest_importances(model, design.feature_names))
+    assert found["signal"] == max(found.values()) and sum(found.values()) == pytest.approx(1.0)
+    quiet = M.grow_forest(frame.where("fire = 0"), ["id"], SMALL)
+    assert {r.risk_score for r in M.forest_scores(frame, quiet, ["id"]).collect()} == {0.0}
+
+
+def test_narrowed_tables_share_the_chosen_features(planted):
+    design, frame = planted
+    chosen = ["sparse", "signal"]
+    for rows in (frame.where("id < 300"), frame.where("id >= 300")):
+        pairs = rows.select("id", F.col("features").alias("all")).join(
+            narrow_features(rows, design.feature_names, chosen), "id").collect()
+        assert pairs and all(r.features.toArray().tolist() == [r["all"][2], r["all"][0]] for r in pairs)
+    assert {r.features.size for r in narrow_features(frame, design.feature_names, []).collect()} == {0}
+
+
 def test_best_split_equals_brute_force():
     rng = np.random.default_rng(5)
     x, y = rng.integers(0, 6, (40, 5)).astype(float), rng.integers(0, 2, 40)
@@ -147,3 +173,30 @@ def test_forecast_rows_count_strictly_earlier_events(spark):
     got = {(r.house_number, r.forecast_day.year): (r.calls, r.fires, r.inspections, r.fire) for r in found.collect()}
     assert got == {("1", 2015): (1, 1, 0, 1), ("1", 2016): (3, 2, 1, 0), ("2", 2015): (0, 0, 0, 0),
                    ("2", 2016): (0, 0, 0, 1), ("3", 2015): (0, 0, 0, 0), ("3", 2016): (0, 0, 0, 0)}
+
+
+def test_panel_rows_keep_the_chosen_counts(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    panel = {(r.tract, r.block_group, r.year): r for r in residential.area_year_panel(spark, root).collect()}
+    codes = sorted({f"code={c}" for r in panel.values() if r.year <= 2015 for c in r.code_counts})[:3]
+    results = sorted({f"result={c}" for r in panel.values() if r.year <= 2015 for c in r.result_counts})[:2]
+    found = models.selected_panel_features(spark, root, results + codes).collect()
+    assert {r.split for r in found} == {"train", "validate", "test"}
+    for r in found:
+        row = panel[r.tract, r.block_group, r.year]
+        assert r.fire == row.fire
+        assert r.feature_values == [row.code_counts.get(c.removeprefix("code="), 0) for c in codes] + [
+            row.result_counts.get(c.removeprefix("result="), 0) for c in results]
+
+
+def test_forest_jobs_score_every_row_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    panel = residential.area_year_panel(spark, root)
+    tested = models.fit_random_forest(spark, root, SMALL)
+    assert tested.count() == panel.where("year = 2017").count() == tested.select("tract", "block_group").distinct().count()
+    weights = [r.importance for r in models.feature_importance(spark, root, preset=SMALL).collect()]
+    assert min(weights) >= 0 and sum(weights) == pytest.approx(1.0)
+    folds = models.cross_validated_scores(spark, root, 3, preset=SMALL)
+    size = panel.where("year <= 2015").count() // 4
+    assert {r.fold: r["count"] for r in folds.groupBy("fold").count().collect()} == dict.fromkeys(range(3), size)
+    assert folds.where("risk_score is null or risk_score < 0 or risk_score > 1").count() == 0

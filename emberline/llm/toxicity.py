@@ -21,7 +21,6 @@ from .text import materialise
 
 # The classifier is fitted on at most this many labelled texts, chosen by a hash of their id.
 MAX_LABELLED = 10_000
-MAX_TERMS = 5_000
 STEM_LENGTHS = (4, 5, 6)
 MIN_TOXIC_TEXTS = 3
 MIN_LOG_ODDS = 0.8
@@ -106,7 +105,10 @@ def text_features(text: str | None, weights: dict[str, float]) -> list[float]:
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Terms of ``labelled`` (text, toxic 0 or 1) with the highest log odds, ``MAX_TERMS`` at most."""
+    """Terms of ``labelled`` (text, toxic 0 or 1) whose log odds surely exceed ``MIN_LOG_ODDS``.
+
+    The labelled texts are few by construction, and so are their terms.
+    """
     @F.arrow_udf("array<string>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
         return pa.array([list({term for token in set(text_tokens(t.as_py())) for term in terms(plain_word(token))})
@@ -119,7 +121,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
               .where(F.col("a") >= MIN_TOXIC_TEXTS))
     odds = F.log((F.col("a") + 0.5) / (toxic + 1)) - F.log((F.col("b") + 0.5) / (other + 1))
     bound = odds - 1.96 * F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    best = counts.where(bound > 0).orderBy(bound.desc(), "term").limit(MAX_TERMS).collect()
+    best = counts.where(bound > MIN_LOG_ODDS).collect()
     return Lexicon({r.term: (int(r.a), int(r.b)) for r in best}, toxic, other)
 
 

@@ -28,7 +28,7 @@ LATIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([
 WORD_END = "</w>"
 _NONE = np.iinfo(np.int64).max
 _WORDS_AT_ONCE = 16384
-_CHARACTERS_AT_ONCE = 2_500_000
+_CHARACTERS_AT_ONCE = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -249,10 +249,14 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     """
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
-        done = [pa.StructArray.from_arrays([found, decode_ids(found, vocabulary)], ["ids", "decoded"])
-                for part in _parts(texts) for found in [encode_texts(part.to_pylist(), vocabulary)]]
-        return pa.concat_arrays(done) if done else pa.array(
-            [], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        found, texts_found = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+        for part in _parts(texts):
+            found.append(encode_texts(part.to_pylist(), vocabulary))
+            texts_found.append(decode_ids(found[-1], vocabulary))
+        # One after the other, so that the parts and the whole of only one of them are held at once.
+        all_ids = pa.concat_arrays(found)
+        found.clear()
+        return pa.StructArray.from_arrays([all_ids, pa.concat_arrays(texts_found)], ["ids", "decoded"])
 
     rows = docs.select(F.struct("*").alias("doc"), both(F.col(text)).alias("result"))
     return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in (ids, decoded)],

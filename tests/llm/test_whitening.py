@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from emberline.llm import whitening
-from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")

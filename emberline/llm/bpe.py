@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -245,19 +246,22 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     """Add the token ids and the text they decode to, in one pass.
 
     Each text is handled by one Python worker, where two steps would hold two
-    workers and the ids twice.
+    workers and the ids twice. Results leave the worker part by part, so it never
+    holds those of a whole batch. Null and empty texts have no tokens and decode
+    to an empty text; repeated rows get equal results, an empty table stays empty.
+    Existing columns named ``ids`` or ``decoded`` are replaced.
     """
-    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-    def both(texts: pa.Array) -> pa.Array:
-        found, texts_found = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-        for part in _parts(texts):
-            found.append(encode_texts(part.to_pylist(), vocabulary))
-            texts_found.append(decode_ids(found[-1], vocabulary))
-        # One after the other, so that the parts and the whole of only one of them are held at once.
-        all_ids = pa.concat_arrays(found)
-        found.clear()
-        return pa.StructArray.from_arrays([all_ids, pa.concat_arrays(texts_found)], ["ids", "decoded"])
-
-    rows = docs.select(F.struct("*").alias("doc"), both(F.col(text)).alias("result"))
-    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in (ids, decoded)],
-                       F.col("result.ids").alias(ids), F.col("result.decoded").alias(decoded))
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(ids, ArrayType(IntegerType())),
+                         StructField(decoded, StringType())])
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in _parts(batch.column(batch.schema.get_field_index(text))):
+                found = encode_texts(part.to_pylist(), vocabulary)
+                rows = batch.slice(start, len(part)).select(kept)
+                yield pa.record_batch([*rows.columns, found, decode_ids(found, vocabulary)], schema.names)
+                start += len(part)
+
+    return docs.mapInArrow(both, schema)

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every document first gets the whole copies its source's ratio grants. The rest
-of the target is a sample without replacement: documents are ranked by random
-odds divided by inclusion odds and taken in that order until the words are
-reached.
+of the target is a sample without replacement, in which longer documents are
+likelier than fragments: documents are ranked by random odds divided by inclusion
+odds and taken in that order until the words are reached.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from .text import materialise, words
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
 SEED = 20
+# A document of this many words is half as much preferred as a very long one.
+HALF_PREFERRED = 100
+# How far preference moves the inclusion odds: 0 gives all documents of a source equal odds, 1 the most unequal ones.
+TILT = 0.8
 # Ranks are cut into this many intervals, and the one that holds the boundary again.
 _INTERVALS, _LEVELS = 256, 2
 
@@ -50,10 +54,25 @@ def _draw(key: Column, text: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(bits, 11) + 0.5) / float(1 << 53)
 
 
-def _rank(draw: Column, ratio: Column) -> Column:
-    """Pareto rank in (0, 1]: random odds over inclusion odds, squeezed; 1 is never taken."""
+def _preference(size: Column) -> Column:
+    """Preference for a document by its size, in thousandths, so that its sums are exact."""
+    return F.floor(size * 1000 / (size + HALF_PREFERRED))
+
+
+def _inclusion(size: Column, ratio: Column, usual: Column) -> Column:
+    """Probability of one more copy, in (0, 1) where the ratio has a fraction.
+
+    ``usual`` is the source's mean preference per word. The words expected from
+    the source are therefore the same at any tilt.
+    """
     part = ratio - F.floor(ratio)
-    odds = draw / (1 - draw) * (1 - part) / F.when(part > 0, part)
+    return part + TILT * F.least(part, 1 - part) * (_preference(size) - usual) / 1000
+
+
+def _rank(draw: Column, size: Column) -> Column:
+    """Pareto rank in (0, 1]: random odds over inclusion odds, squeezed; 1 is never taken."""
+    chance = _inclusion(size, F.col("ratio"), F.col("usual"))
+    odds = draw / (1 - draw) * (1 - chance) / F.when(chance > 0, chance)
     return F.coalesce(odds / (1 + odds), F.lit(1.0))
 
 
@@ -73,19 +92,22 @@ def sized_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", so
 
 
 def sampling_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """What the mix takes from each source: source, source_size, target, ratio, all_below, last_rank.
+    """What the mix takes from each source: source, source_size, target, ratio, usual, all_below, last_rank.
 
     A document gets ``floor(ratio)`` copies, and one more if its rank is less
     than ``all_below`` or at most ``last_rank``. No source is sorted as a whole:
     sums over intervals of the rank find where the target is reached, and only
     the rows of that interval are put in order.
     """
-    totals = materialise(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = materialise(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * _preference(F.col("size"))).alias("preferred")))
     size = F.col("source_size")
-    plan = materialise(source_targets(totals, weights, max_copies)
-                       .withColumn("ratio", F.coalesce(F.col("target") / F.when(size > 0, size), F.lit(0.0))))
-    ranked = _with_source(sized, plan.select("source", "ratio")).select(
-        "source", "size", _rank(F.col("draw"), F.col("ratio")).alias("rank")).where("rank < 1")
+    per_word = lambda total: F.coalesce(F.col(total) / F.when(size > 0, size), F.lit(0.0))
+    targets = source_targets(totals.select("source", "source_size"), weights, max_copies)
+    plan = materialise(_with_source(targets, totals.select("source", "preferred")).select(
+        *targets.columns, per_word("target").alias("ratio"), per_word("preferred").alias("usual")))
+    ranked = _with_source(sized, plan.select("source", "ratio", "usual")).select(
+        "source", "size", _rank(F.col("draw"), F.col("size")).alias("rank")).where("rank < 1")
     found = plan.select("source", F.lit(0).cast("long").alias("interval"),
                         (F.col("target") - F.floor("ratio") * size).alias("missing"))
     for level in range(1, _LEVELS + 1):
@@ -111,8 +133,8 @@ def sampling_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_co
         *plan.columns, F.coalesce("all_below", none).alias("all_below"), F.coalesce("last_rank", none).alias("last_rank")))
 
 
-def _copies(draw: Column) -> Column:
-    rank = _rank(draw, F.col("ratio"))
+def _copies(draw: Column, size: Column) -> Column:
+    rank = _rank(draw, size)
     more = (rank < F.col("all_below")) | (rank <= F.col("last_rank"))
     return (F.floor("ratio") + more.cast("long")).cast("int")
 
@@ -120,19 +142,23 @@ def _copies(draw: Column) -> Column:
 def mix_counts(docs: DataFrame, **columns) -> DataFrame:
     """Per document: key, size, source_size, target of its source, copies in the mix.
 
-    Rows that repeat a key share its draw and are taken together. Empty texts
-    have size 0; a source without words has target 0.
+    Rows that repeat a key and a text are taken together. Null and empty texts
+    have size 0; a source without words has target 0; an empty table stays empty.
     """
     sized = sized_documents(docs, **columns)
     return _with_source(sized, sampling_plan(sized)).select(
-        "key", "size", "source_size", "target", _copies(F.col("draw")).alias("copies"))
+        "key", "size", "source_size", "target", _copies(F.col("draw"), F.col("size")).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source",
                   seed: int = SEED) -> DataFrame:
-    """The mix itself: every document repeated as often as it is taken, columns as they are."""
+    """The mix itself: every document repeated as often as it is taken, columns as they are.
+
+    Nulls, repeated rows and empty tables are treated as in ``mix_counts``.
+    """
     plan = sampling_plan(sized_documents(docs, text, key, source, seed))
     rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"),
-                       _draw(F.col(key), F.col(text), seed).alias("draw"))
-    taken = _with_source(rows, plan).select("doc", _copies(F.col("draw")).alias("copies")).where("copies > 0")
+                       F.size(words(F.col(text))).alias("size"), _draw(F.col(key), F.col(text), seed).alias("draw"))
+    taken = (_with_source(rows, plan).select("doc", _copies(F.col("draw"), F.col("size")).alias("copies"))
+             .where("copies > 0"))
     return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")

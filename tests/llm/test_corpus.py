@@ -141,20 +141,44 @@ def test_mix_reaches_targets_and_reruns_agree(documents, no_documents, clashing)
     assert mixing.mix_documents(no_documents).count() == 0 and mixing.mix_counts(no_documents).count() == 0
 
 
-def test_tokens_equal_the_tokenizer_library(documents):
+def test_mix_matches_plain_pareto_sampling(documents):
+    rng = random.Random(21)
+    docs = documents([(random_text(rng, rng.choice([3, 8, 200, 400])), "abc"[i % 7 // 3]) for i in range(600)])
+    sized = mixing.sized_documents(docs).collect()
+    copies = {r.key: r for r in mixing.mix_counts(docs).collect()}
+    for source in "abc":
+        rows = [r for r in sized if r.source == source]
+        total, target = sum(r.size for r in rows), copies[rows[0].key].target
+        whole, part = divmod(target / total, 1)
+        preference = {r.key: 1000 * r.size // (r.size + mixing.HALF_PREFERRED) for r in rows}
+        usual = sum(r.size * preference[r.key] for r in rows) / total
+        chance = {k: part + mixing.TILT * min(part, 1 - part) * (p - usual) / 1000 for k, p in preference.items()}
+        assert sum(r.size * chance[r.key] for r in rows) == pytest.approx(part * total)
+        missing, taken = target - whole * total, set()
+        for r in sorted(rows, key=lambda r: r.draw / (1 - r.draw) * (1 - chance[r.key]) / (chance[r.key] or 1e-300)):
+            if part and r.size / 2 <= missing:
+                taken.add(r.key)
+            missing -= r.size
+        assert {r.key: copies[r.key].copies for r in rows} == {r.key: whole + (r.key in taken) for r in rows}
+        # Beside whole copies, fragments have lower odds than the long documents of their source.
+        assert not part or max(chance[r.key] for r in rows if r.size < 9) < min(chance[r.key] for r in rows if r.size > 99)
+
+
+def test_tokens_equal_the_tokenizer_library(documents, no_documents, clashing):
     from tokenizers import Tokenizer
 
     library, vocabulary = Tokenizer.from_file(VOCABULARY), bpe.Vocabulary.read(VOCABULARY)
     rng = random.Random(10)
     texts = [None, "", "  ", "Don't I'LL he's", "ΑΣ İ ẞ ǅ ½ ² e\u0301", "a<|endoftext|>b <|ENDOFTEXT|>", "x\x1cy\x85z", "🙂👩‍👧",
              "ab" * 4000, "a" * 3001, FILLER * 50, *["".join(chr(rng.randint(1, 0x2fff)) for _ in range(200)) for _ in range(60)]]
-    docs = documents(texts)
-    rows = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).collect()
+    docs = documents(texts, **clashing, ids="x", start="x", text_2="x")
+    rows = bpe.decode_documents(bpe.encode_documents(docs.drop("ids"), vocabulary), vocabulary).collect()
     assert rows == bpe.encode_and_decode(docs, vocabulary).collect()
     for r in rows:
         wanted = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == wanted
         assert r.decoded == library.decode(wanted, skip_special_tokens=False)
+    assert bpe.encode_and_decode(no_documents, vocabulary).count() == 0
 
 
 def test_held_out_toxic_texts_are_found(spark, documents, clashing):

@@ -39,9 +39,8 @@ def scrub_street(c: ColumnLike, tails=STREET_TAILS) -> Column:
     return strip(s)
 
 
-def street_with_type(street: ColumnLike, street_type: ColumnLike,
-                     aliases: dict[str, str] | None = None) -> Column:
-    """Join a street and its type token; a null type leaves the street alone.
+def full_street_type(street_type: ColumnLike, aliases: dict[str, str] | None = None) -> Column:
+    """The type token of a street, trimmed.
 
     ``aliases`` rewrites whole type tokens (``AV`` is read as ``AVE``); a
     substring rewrite would turn ``AVE`` into ``AVEE``.
@@ -50,8 +49,15 @@ def street_with_type(street: ColumnLike, street_type: ColumnLike,
     t = strip(street_type)
     for short, full in aliases.items():
         t = F.when(t == short, F.lit(full)).otherwise(t)
+    return t
+
+
+def street_with_type(street: ColumnLike, street_type: ColumnLike,
+                     aliases: dict[str, str] | None = None) -> Column:
+    """Join a street and its type token; a null type leaves the street alone."""
     s = strip(street)
-    return F.when(_col(street_type).isNull(), s).otherwise(F.concat(s, F.lit(" "), t))
+    return F.when(_col(street_type).isNull(), s).otherwise(
+        F.concat(s, F.lit(" "), full_street_type(street_type, aliases)))
 
 
 def join_parts(*cols: ColumnLike, sep: str = " ") -> Column:

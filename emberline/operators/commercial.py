@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import months_before
+from .inspections import VIOLATION_SEPARATOR
 from .profile import entity_profile, rows_at_group_max
 
 ADDRESS = ("house_number", "street")
@@ -224,3 +225,29 @@ def address_forecast_rows(calls: DataFrame, located_findings: DataFrame, profile
                        F.coalesce(at("known")["fires"], none).alias("fires"),
                        F.coalesce(at("inspected"), none).alias("inspections"),
                        F.coalesce(at("known")["fire"], F.lit(0)).alias("fire"))
+
+
+def violations_before_fires(calls: DataFrame, located_findings: DataFrame, as_of: str,
+                            months: int = HOLDOUT_MONTHS) -> DataFrame:
+    """How often a fire follows a visit that cites a violation, and how often one that doesn't.
+
+    A visit is an address and inspection day; it counts if its ``months``
+    months are over by ``as_of``. An address has at most one fire day per day of
+    the calendar, so its fire days fit in one array, however many calls it has.
+    """
+    cutoff, _ = holdout_window(as_of, months)
+    fires = calls.where("fire = 1").groupBy(*ADDRESS).agg(F.collect_set("call_date").alias("fire_days"))
+    visited = F.col("inspection_date")
+    burned = F.exists("fire_days", lambda day: (day > visited) & (day <= F.add_months(visited, months)))
+    # Each visit also has a row without a violation, which counts the visit itself.
+    cited = F.array_append(F.split("violation", f"\\Q{VIOLATION_SEPARATOR}\\E"), F.lit(None).cast("string"))
+    visits = (located_findings.where(visited <= cutoff)
+              .select(*ADDRESS, "inspection_date", F.explode(cited).alias("violation")).distinct()
+              .join(fires, list(ADDRESS), "left"))
+    counts = visits.groupBy("violation").agg(F.count("*").alias("n_visits"), F.count_if(burned).alias("n_burned"))
+    total = counts.where("violation is null")
+    others = total.select("n_visits").scalar() - F.col("n_visits")
+    others_burned = total.select("n_burned").scalar() - F.col("n_burned")
+    return counts.where("violation is not null").select(
+        "violation", "n_visits", "n_burned", (F.col("n_burned") / F.col("n_visits")).alias("fire_rate"),
+        F.try_divide(others_burned, others).alias("other_rate"))

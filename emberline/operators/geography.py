@@ -18,14 +18,19 @@ def block_group_of(block) -> F.Column:
     return F.substring(F.col(block).cast("string"), 1, 1).try_cast("int")
 
 
-def parcel_crosswalk(parcels: DataFrame, subdivision: str = CITY_SUBDIVISION) -> DataFrame:
-    """Distinct (pin, tract, block_group) for the city's real parcels."""
+def city_parcels(parcels: DataFrame, subdivision: str = CITY_SUBDIVISION) -> DataFrame:
+    """The city's real parcels that lie in a census block."""
     return (parcels
             .filter(F.col("geo_name_cousub") == subdivision)
             .filter(F.col("pin").isNotNull()
                     & not_in_keep_null("pin", JUNK_PINS)
                     & ~F.col("pin").contains(JUNK_PIN_PATTERN))
-            .filter(F.col("tractce10").isNotNull() & F.col("blockce10").isNotNull())
+            .filter(F.col("tractce10").isNotNull() & F.col("blockce10").isNotNull()))
+
+
+def parcel_crosswalk(parcels: DataFrame, subdivision: str = CITY_SUBDIVISION) -> DataFrame:
+    """Distinct (pin, tract, block_group) for the city's real parcels."""
+    return (city_parcels(parcels, subdivision)
             .select("pin", F.col("tractce10").alias("tract"),
                     block_group_of("blockce10").alias("block_group"))
             .distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import CALL_DATE_FORMATS, parse_date
-from ..functions.text import (first_token, not_in_keep_null, scrub_street,
+from ..functions.text import (first_token, full_street_type, not_in_keep_null, scrub_street,
                               starts_with_digit, street_with_type, strip)
 from ..session import shared_dir
 from ..sources.files import write_and_read
@@ -33,8 +33,8 @@ DENY_CODES = (
 RARE_CODE_MIN_COUNT = 20
 
 
-def normalized_recent(incidents: DataFrame) -> DataFrame:
-    """Recent layout: trimmed number, scrubbed street, code and date text."""
+def normalized_recent(incidents: DataFrame, *extra: Column) -> DataFrame:
+    """Recent layout: trimmed number, scrubbed street, code and date text, and ``extra`` columns."""
     return incidents.select(
         F.lit("recent").alias("source"),
         "call_no",
@@ -43,11 +43,12 @@ def normalized_recent(incidents: DataFrame) -> DataFrame:
         strip("full_code").alias("code"),
         "descript",
         "call_created_date",
+        *extra,
     )
 
 
-def normalized_legacy(legacy: DataFrame) -> DataFrame:
-    """Legacy layout: street joined to its type, two-space dash made one."""
+def normalized_legacy(legacy: DataFrame, *extra: Column) -> DataFrame:
+    """Legacy layout: street joined to its type, two-space dash made one, and ``extra`` columns."""
     return legacy.select(
         F.lit("legacy").alias("source"),
         "call_no",
@@ -56,6 +57,7 @@ def normalized_legacy(legacy: DataFrame) -> DataFrame:
         strip(F.replace(F.col("full_code"), F.lit("  -"), F.lit(" -"))).alias("code"),
         "descript",
         "call_created_date",
+        *extra,
     )
 
 
@@ -155,3 +157,30 @@ def call_accounting(incidents: DataFrame, legacy: DataFrame, profile: DataFrame,
     return (counted.join(rare, "code", "left").join(known, address, "left")
             .groupBy("source", "year", outcome.alias("outcome"))
             .agg(F.sum("n").alias("n_calls"), F.sum(F.col("n") * starts_with_digit("code")).alias("n_fires")))
+
+
+def recover_lost_calls(incidents: DataFrame, legacy: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Calls at no assessed address, with the assessed street that lacks only its type in the call.
+
+    Known streets are filed under what is left without their last word, once
+    for calls that name that word as their type and once for calls that name
+    none, so a call finds its candidates with one equality join.
+    """
+    address = ["house_number", "street"]
+    known = assessments.select(F.col("propertyhousenum").alias("house_number"),
+                               F.col("propertyaddress").alias("street")).distinct()
+    any_type = F.lit("")
+    calls = normalized_recent(incidents, any_type.alias("street_type")).unionByName(
+        normalized_legacy(legacy, F.coalesce(full_street_type("st_type"), any_type).alias("street_type")))
+    last_word = F.substring_index("street", " ", -1)
+    shortened = F.left(F.col("street"), F.length("street") - F.length(last_word) - 1)
+    fits = (known.where(F.col("street").contains(" ") & (last_word != ""))
+            .select("house_number", shortened.alias("_shortened"), "street",
+                    F.explode(F.array(any_type, last_word)).alias("street_type"))
+            .groupBy("house_number", F.col("_shortened"), "street_type")
+            .agg(F.count("*").alias("_fits"), F.min("street").alias("_found"))
+            .withColumnRenamed("_shortened", "street"))
+    return (calls.join(known, address, "left_anti").join(fits, [*address, "street_type"], "left")
+            .select("source", "call_no", *address, starts_with_digit("code").alias("fire"),
+                    F.coalesce("_fits", F.lit(0).cast("bigint")).alias("n_fits"),
+                    F.when(F.col("_fits") == 1, F.col("_found")).alias("found_street")))

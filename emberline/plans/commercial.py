@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import commercial as K
 from ..operators.columns import drop_sparse_columns as _drop_sparse
 from ..operators.incidents import call_accounting as _call_accounting
+from ..operators.incidents import recover_lost_calls as _recover_lost_calls
 from ..operators.order import forward_fill
 from .common import Sources
 
@@ -113,3 +114,15 @@ def call_accounting(spark: SparkSession, root: str) -> DataFrame:
     c = CommercialInputs(spark, root)
     raw = c.sources.raw
     return _call_accounting(raw.incidents, raw.incidents_legacy, c.profile, raw.assessments)
+
+
+def recover_lost_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Raw calls at no assessed address, with the street they most likely mean."""
+    raw = Sources(spark, root).raw
+    return _recover_lost_calls(raw.incidents, raw.incidents_legacy, raw.assessments)
+
+
+def violations_before_fires(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Share of inspection visits that a fire follows, per violation cited and without it."""
+    c = CommercialInputs(spark, root)
+    return K.violations_before_fires(c.calls, c.findings, as_of, months)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from calendar import monthrange
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import commercial as K
 from ..operators import evaluate as E
 from ..operators import models as M
 from ..operators import trees as T
+from ..operators.profile import mean_skipping_nan, most_frequent
 from ..operators.report import mean_band_by_dimension
 from ..operators.vectors import fit_vocabulary
 from ..session import table_path
@@ -21,6 +22,7 @@ from .publish import publish_address_scores
 
 ADDRESS = ["house_number", "street"]
 DAY = ADDRESS + ["call_date"]
+FORECAST = ADDRESS + ["forecast_day"]
 DAY_FEATURES = ["nonfire_calls", "distinct_codes", "inspections_to_date"]
 MEASURES = list(K.ADDRESS_MEANS)
 CATEGORIES = list(K.ADDRESS_MODES)
@@ -80,33 +82,69 @@ def address_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months:
     return scored
 
 
-def address_day_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
-                         preset: T.BoostPreset = M.BOOST_COMMERCIAL) -> DataFrame:
-    """Fire risk of every commercial address in the ``months`` months from a day on.
-
-    The forecasts are for ``as_of``, whose outcome is open, and for the day
-    ``months`` months earlier, whose outcome can be checked. A day's model
-    learns from ``LEARNING_DAYS`` earlier days, which lie as far apart, so their
-    outcomes were known by then and a later run repeats the forecast.
-    """
+def forecast_days(as_of: str, months: int) -> list[str]:
+    """``LEARNING_DAYS`` days to learn from and two days to forecast, ``months`` months apart; the last is ``as_of``."""
     end = dt.date.fromisoformat(as_of)
     days = [(end.year * 12 + end.month - 1 - back * months, end.day) for back in range(LEARNING_DAYS + 1, -1, -1)]
-    days = [dt.date(m // 12, m % 12 + 1, min(d, monthrange(m // 12, m % 12 + 1)[1])).isoformat() for m, d in days]
-    c = CommercialInputs(spark, root)
+    return [dt.date(m // 12, m % 12 + 1, min(d, monthrange(m // 12, m % 12 + 1)[1])).isoformat() for m, d in days]
+
+
+def _forecasts(spark: SparkSession, c: CommercialInputs, days: list[str], months: int,
+               preset: T.BoostPreset) -> list[tuple[DataFrame, M.Design, T.Trees]]:
+    """Rows, features and model of each day that has ``LEARNING_DAYS`` days before it in ``days``."""
     rows = write_and_read(spark, K.address_forecast_rows(c.calls, c.findings, c.profile, days, months),
                           table_path(spark, "address_forecast_rows"))
-    keys, forecasts = ADDRESS + ["forecast_day"], []
+    forecasts = []
     for i, day in enumerate(days[LEARNING_DAYS:]):
         here = F.col("forecast_day") == F.to_date(F.lit(day))
         train = rows.where(F.col("forecast_day").isin(*map(dt.date.fromisoformat, days[i:i + LEARNING_DAYS])))
         design = M.fit_design(train, [(n, F.col(n)) for n in ["calls", "fires", "inspections", *MEASURES]],
                               impute=MEASURES, categories=CATEGORIES)
-        data = M.training_matrix(design.assemble(train, keys + ["fire"]), design, keys)
-        forecasts.append((design, design.assemble(rows.where(here), keys + ["fire"]), data))
+        data = M.training_matrix(design.assemble(train, FORECAST + ["fire"]), design, FORECAST)
+        forecasts.append((rows.where(here), design, data))
     models = M.fit_each(spark, [lambda data=data: T.fit_boosted_trees(data, preset) for _, _, data in forecasts])
-    earlier, latest = [M.score(frame, design, model, keys + ["fire"]) for (design, frame, _), model in zip(forecasts, models)]
+    return [(found, design, model) for (found, design, _), model in zip(forecasts, models)]
+
+
+def address_day_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
+                         preset: T.BoostPreset = M.BOOST_COMMERCIAL) -> DataFrame:
+    """Fire risk of every commercial address in the ``months`` months from a day on.
+
+    The forecasts are for ``as_of``, whose outcome is open, and for the day
+    ``months`` months earlier, whose outcome can be checked. A day's model
+    learns from ``LEARNING_DAYS`` earlier days, which lie as far apart, so their
+    outcomes were known by then and a later run repeats the forecast.
+    """
+    forecasts = _forecasts(spark, CommercialInputs(spark, root), forecast_days(as_of, months), months, preset)
+    keep = FORECAST + ["fire"]
+    earlier, latest = [M.score(design.assemble(rows, keep), design, model, keep) for rows, design, model in forecasts]
     label = F.when(F.col("forecast_day") < F.to_date(F.lit(as_of)), F.col("fire")).cast("int").alias("label")
-    return earlier.unionByName(latest).select(*keys, label, "risk_score", "fire_pred")
+    return earlier.unionByName(latest).select(*FORECAST, label, "risk_score", "fire_pred")
+
+
+def explain_address_risk(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,
+                         preset: T.BoostPreset = M.BOOST_COMMERCIAL) -> DataFrame:
+    """How much each factor raises or lowers an address's forecast for ``as_of``.
+
+    The forecast's own model scores every address once as it is and once per
+    factor with that factor made ordinary: nothing on record, the mean of a
+    measure, or the most frequent category.
+    """
+    c = CommercialInputs(spark, root)
+    [(rows, design, model)] = _forecasts(spark, c, forecast_days(as_of, months)[1:], months, preset)
+    usual = c.profile.agg(*[mean_skipping_nan(m).alias(m) for m in MEASURES],
+                          *[most_frequent(m).alias(m) for m in CATEGORIES]).first().asDict()
+    ordinary = {"calls": {"calls": 0, "fires": 0}, "inspections": {"inspections": 0}, **{n: {n: v} for n, v in usual.items()}}
+    changed = {column: F.when(F.col("factor") == factor, F.lit(value)).otherwise(F.col(column))
+               for factor, columns in ordinary.items() for column, value in columns.items()}
+    variants = rows.withColumn("factor", F.explode(F.array(*map(F.lit, ["", *ordinary])))).withColumns(changed)
+    keep = ADDRESS + ["factor"]
+    scored = M.score(design.assemble(variants, keep), design, model, keep)
+    address = Window.partitionBy(*ADDRESS)
+    as_it_is = F.max(F.when(F.col("factor") == "", F.col("risk_score"))).over(address)
+    effects = (scored.select(*keep, as_it_is.alias("risk_score"), F.col("risk_score").alias("score_without"))
+               .where("factor <> ''").withColumn("effect", F.col("risk_score") - F.col("score_without")))
+    return effects.withColumn("rank", F.row_number().over(address.orderBy(F.desc("effect"), "factor")))
 
 
 def publish_risk_run(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = MONTHS,

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as E
 from ..operators import features as X
+from ..operators import geography as G
 from ..operators import models as M
+from ..operators import report as R
 from ..operators import trees as T
 from ..operators.selection import candidate_thresholds, narrow_features
 from ..operators.vectors import Vocabulary
 from ..session import table_path
 from ..sources.census import census_count_columns
-from ..sources.files import write_and_read, write_run_partition
+from ..sources.files import read_csv, write_and_read, write_csv, write_run_partition
+from .common import Sources
 from .residential import area_year_panel
 
 KEYS = ["year", "tract", "block_group"]
@@ -270,6 +273,16 @@ def area_risk_run(spark: SparkSession, root: str, train_end: int = X.TRAIN_END,
     return scored
 
 
+def publish_area_risk(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Score every block group, publish the scores of all residential parcels and report on them."""
+    run = _run_id(run_id)
+    s = Sources(spark, root)
+    rows = R.parcel_area_scores(area_risk_run(spark, root, run_id=run), s.residential(), G.city_parcels(s.raw.parcels))
+    published = read_csv(spark, write_csv(rows, table_path(spark, "published_area_scores")), rows.schema)
+    write_run_partition(R.mean_band_by_dimension(published, R.AREA_DIMENSIONS), table_path(spark, "published_area_report"), run)
+    return published
+
+
 # ----------------------------------------------------------------- cross-validation and history
 
 def _score_parts(parts: list[tuple[DataFrame, Column, Column]], preset: T.ForestPreset, keep: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators import report as R
 from ..operators.assessments import clean_assessments_commercial
 from ..operators.evaluate import confusion_matrix, run_metrics
 from ..session import table_path
-from ..sources.files import read_csv, read_runs, write_csv, write_run_partition
+from ..sources.files import read_csv, read_runs, write_and_read, write_csv, write_run_partition
 from .common import Sources
 
 PUBLISHED_SCHEMA = T.StructType(
@@ -52,6 +52,14 @@ def published_scores(spark: SparkSession) -> DataFrame:
     return read_csv(spark, table_path(spark, "published_scores"), PUBLISHED_SCHEMA)
 
 
+def publish_over_last_run(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
+    """Publish address scores in place of the last run's, and show how every parcel's risk band moved."""
+    # Publishing replaces the files that the last run's scores are read from.
+    previous = write_and_read(spark, published_scores(spark).select("parid", "risk_score").distinct(),
+                              table_path(spark, "previous_scores"))
+    return R.band_changes(previous, publish_address_scores(spark, root, scores))
+
+
 def export_filtered_scores(spark: SparkSession, published: DataFrame,
                            band_range=R.BAND_RANGE, facets: dict | None = None) -> DataFrame:
     """Export the dashboard's filtered rows as one headered CSV folder; read back."""

@@ -200,3 +200,22 @@ def test_forest_jobs_score_every_row_once(spark, data_dir):
     size = panel.where("year <= 2015").count() // 4
     assert {r.fold: r["count"] for r in folds.groupBy("fold").count().collect()} == dict.fromkeys(range(3), size)
     assert folds.where("risk_score is null or risk_score < 0 or risk_score > 1").count() == 0
+
+
+def test_explained_scores_are_the_forecast_and_rank_every_factor(spark, data_dir):
+    root, as_of, preset = f"{data_dir}/sf0.001", "2016-01-01", T.BoostPreset(trees=5)
+    forecast = {(r.house_number, r.street): r.risk_score for r in commercial_models.address_day_forecast(
+        spark, root, as_of, preset=preset).where("label is null").collect()}
+    explained = {}
+    for r in commercial_models.explain_address_risk(spark, root, as_of, preset=preset).collect():
+        explained.setdefault((r.house_number, r.street), []).append(r)
+    assert explained.keys() == forecast.keys()
+    quiet = {(r.house_number, r.street) for r in commercial.CommercialInputs(spark, root).profile.collect()} - {
+        (r.house_number, r.street) for r in commercial.CommercialInputs(spark, root).calls.collect()}
+    for address, factors in explained.items():
+        assert {r.risk_score for r in factors} == {forecast[address]}
+        assert all(r.effect == r.risk_score - r.score_without for r in factors)
+        in_order = sorted(factors, key=lambda r: (-r.effect, r.factor))
+        assert [r["rank"] for r in in_order] == list(range(1, 14))
+        assert address not in quiet or next(r.effect for r in factors if r.factor == "calls") == 0
+    assert any(r.effect != 0 for factors in explained.values() for r in factors)

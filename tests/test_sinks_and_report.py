@@ -97,3 +97,24 @@ def test_hindsight_counts_burned_addresses_by_band(spark):
         "house_number string, street string, call_date date, fire int")
     got = {r.band: (r.n_addresses, r.n_burned, r.captured) for r in R.score_hindsight(scores, calls, ["2016-01-01"]).collect()}
     assert got == {10: (1, 1, 0.5), 9: (1, 0, 0.5), 2: (1, 1, 1.0), 0: (1, 0, 1.0)}
+
+
+def test_band_changes_keep_every_published_parcel_once(spark):
+    before = spark.createDataFrame([("a", 0.1), ("a", 0.1), ("gone", 0.9)], "parid string, risk_score double")
+    now = spark.createDataFrame([("a", "1 A ST", 0.31), ("a", "1 A ST", 0.31), ("new", None, 0.0)],
+                                "parid string, address string, risk_score double")
+    found = {r.parid: (r.previous_band, r.band, r.change) for r in R.band_changes(before, now).collect()}
+    assert found == {"a": (1, 4, 3), "new": (None, 0, None)}
+
+
+def test_homes_take_the_score_of_each_place_they_lie_in(spark):
+    scores = spark.createDataFrame([(1, 2, 2017, 0.5)], "tract int, block_group int, year int, risk_score double")
+    homes = spark.createDataFrame([("a", "1", "A ST", "HOUSE"), ("b", None, "A ST", None), ("c", "3", "A ST", "HOUSE")],
+                                  "parid string, propertyhousenum string, propertyaddress string, usedesc string")
+    places = spark.createDataFrame(
+        [("a", 1, 2001, "N", 0.0), ("a", 1, 2001, "N", 0.0), ("a", 1, 2001, "S", 0.0), ("b", 1, 2002, None, 1.0), ("c", 9, 2001, "N", 0.0)],
+        "pin string, tractce10 int, blockce10 int, geo_name_nhood string, x double").selectExpr(
+        "*", "'15000' as geo_name_zipcode", "'D1' as fire_district", "x as y")
+    found = R.parcel_area_scores(scores, homes, places).collect()
+    assert sorted((r.parid, r.address or "", r.geo_name_nhood or "", r.risk_score) for r in found) == [
+        ("a", "1 A ST", "N", 0.5), ("a", "1 A ST", "S", 0.5), ("b", "", "", 0.5)]

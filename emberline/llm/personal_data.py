@@ -38,6 +38,7 @@ KINDS = ("email", "ip", "card", "phone", "account", "iban")
 # Words that make a number beside them likelier to be personal.
 PAYMENT_CONTEXT = r"(?i)\b(card|credit|debit|visa|amex|account|karte|konto|carte|compte|tarjeta|cuenta)\b"
 CONTEXT_LENGTH = 40
+MIN_ACCOUNT_DIGITS = 13
 # Evidence: a pattern alone, a passed checksum, a context word nearby.
 PATTERN_SCORE, CHECKSUM_SCORE, CONTEXT_SCORE = 0.4, 0.2, 0.3
 MIN_SCORE = 0.6
@@ -90,13 +91,14 @@ def personal_spans(text: Column) -> Column:
 
     def account(m: Column) -> Column:
         d = digits(m["text"])
-        return F.when(F.char_length(d).between(13, 15) & passes_luhn(d), PATTERN_SCORE + near(m)).otherwise(0.0)
+        return F.when(F.char_length(d).between(MIN_ACCOUNT_DIGITS, 15) & passes_luhn(d), PATTERN_SCORE + near(m)).otherwise(0.0)
 
     def octets(m: Column) -> Column:
         return F.forall(F.split(m["text"], r"\."), lambda p: p.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
 
-    # Cards and accounts are judged from one pass over the numbers of the text.
-    return let(matches(text, NUMBER, CONTEXT_LENGTH), lambda numbers: F.concat(
+    # Cards and accounts are judged from one pass over the numbers of the text; shorter numbers are neither.
+    long_enough = lambda number: F.char_length(number) >= MIN_ACCOUNT_DIGITS
+    return let(matches(text, NUMBER, CONTEXT_LENGTH, long_enough), lambda numbers: F.concat(
         _spans(matches(text, EMAIL), "email", lambda m: F.lit(checked)),
         _spans(matches(text, ADDRESS), "ip", lambda m: when(octets(m), checked)),
         _spans(numbers, "card", card),

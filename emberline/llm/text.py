@@ -66,23 +66,42 @@ def _sums_before(lengths: Column) -> Column:
     return let(lengths, over_blocks)
 
 
-def matches(text: Column, pattern: str, context: int = 0) -> Column:
+def matches(text: Column, pattern: str, context: int = 0,
+            wants_context: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
     """Leftmost non-overlapping matches with their places in the text.
 
     Returns an array of structs (start, end, text, before, after): offsets in
-    code points, end exclusive, and up to ``context`` characters on each side.
-    ``pattern`` must not match an empty string. Splitting at the same pattern
-    yields the stretches between matches, whose lengths give the offsets.
+    code points, end exclusive, and the ``context`` characters of the text on
+    each side, other matches included. Matches for which ``wants_context`` does
+    not hold have none. ``pattern`` must not match an empty string. Splitting at the
+    same pattern yields the stretches between matches, whose lengths give the offsets.
     """
+    size = F.lit(context)
+
+    def around(found: Column, gaps: Column, i: Column) -> tuple[Column, Column]:
+        # As a match has a character or more, no more than ``context`` matches can lie in reach.
+        # Each piece is cut to the reach first, so long stretches are never joined.
+        first = F.greatest(i - context, F.lit(0))
+        pieces = lambda a, b, cut: F.array_join(F.zip_with(
+            a, b, lambda x, y: F.concat(cut(F.coalesce(x, F.lit("")), size), cut(F.coalesce(y, F.lit("")), size))), "")
+        before = F.concat(pieces(F.slice(gaps, first + 1, i - first), F.slice(found, first + 1, i - first), F.right),
+                          F.right(F.get(gaps, i), size))
+        after = F.concat(F.left(F.get(gaps, i + 1), size),
+                         pieces(F.slice(found, i + 2, size), F.slice(gaps, i + 3, size), F.left))
+        return F.right(before, size), F.left(after, size)
+
     def place(found: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
+            def located(m: Column, i: Column, start: Column) -> Column:
+                before, after = around(found, gaps, i) if context else (F.lit(""), F.lit(""))
+                wanted = wants_context(m)
+                return F.struct(start.alias("start"), (start + F.char_length(m)).alias("end"), m.alias("text"),
+                                F.when(wanted, before).otherwise("").alias("before"),
+                                F.when(wanted, after).otherwise("").alias("after"))
+
             lengths = F.transform(found, lambda m, i: (F.char_length(F.get(gaps, i)) + F.char_length(m)).cast("long"))
-            return let(_sums_before(lengths), lambda before: F.transform(found, lambda m, i: let(
-                F.get(before, i) + F.char_length(F.get(gaps, i)),
-                lambda start: F.struct(
-                    start.alias("start"), (start + F.char_length(m)).alias("end"), m.alias("text"),
-                    F.right(F.get(gaps, i), F.lit(context)).alias("before"),
-                    F.left(F.get(gaps, i + 1), F.lit(context)).alias("after")))))
+            return let(_sums_before(lengths), lambda sums: F.transform(found, lambda m, i: let(
+                F.get(sums, i) + F.char_length(F.get(gaps, i)), lambda start: located(m, i, start))))
 
         return F.when(F.size(found) > 0, let(F.split(whole_text(text), pattern, -1), with_gaps))
 

@@ -1,12 +1,14 @@
 """Personal data, credentials, URLs and licenses, against plain Python rules."""
 
 import random
+import re
 import textwrap
 
 import brute
 import pytest
 from conftest import FILLER
 from emberline.llm import credentials, jobs, licenses, personal_data, url_rules
+from emberline.llm.text import matches
 from pyspark.sql import functions as F
 
 PIECES = ["a.b@c.de", "x@y", "@", "a@b.c_d@e.f", "1.2.3.4", "256.1.1.1", "1.2.3.4.5.6.7.8", "+1 (555) 555-0100", "+12",
@@ -40,6 +42,25 @@ def test_checksums_and_context_decide(documents):
     assert found[0].personal_data[0].text == "GB82 WEST 1234 5698 7654 32"
 
 
+def test_context_reaches_past_other_numbers(documents):
+    # A published sample card number.
+    number = "378282246310005"
+    texts = [f"my card (valid 12/25) {number}", f"{number} (12/25, 10 20) is my card", f"card 12/25 {'x' * 40} {number}",
+             f"{'1/22/3/' * 5}{number} ok", f"card{'/12' * 11}/{number}", f"card{'/12' * 14}/{number}"]
+    found = personal_data.find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[s.text for s in r.personal_data] for r in found] == [[number], [number], [], [], [number], []]
+
+
+def test_context_is_the_text_on_both_sides(spark):
+    texts = ["", "12", "a 12 bc 345-6 é 7 89 " * 5, "x" * 30 + "11 22" + "y" * 30, "1122 33"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", matches(F.col("text"), "[0-9]+", 12).alias("found")).collect()
+    for text, found in rows:
+        assert [tuple(m) for m in found] == [
+            (m.start(), m.end(), m.group(), text[max(m.start() - 12, 0):m.start()], text[m.end():m.end() + 12])
+            for m in re.finditer("[0-9]+", text)]
+
+
 def test_account_numbers_end_where_their_country_says(documents):
     # Published sample numbers, of lengths that are and are not a multiple of four.
     numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "BE68539007547034",

@@ -74,6 +74,19 @@ def test_spark_forests_recover_the_signal_in_any_layout(planted):
     assert {r.risk_score for r in M.forest_scores(frame, quiet, ["id"]).collect()} == {0.0}
 
 
+def test_spark_forests_do_not_depend_on_the_shuffle_setting(spark, planted):
+    _, frame = planted
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (2, 9):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            # The first line names the model object.
+            found.append(M.grow_forest(frame, ["id"], SMALL).toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_narrowed_tables_share_the_chosen_features(planted):
     design, frame = planted
     chosen = ["sparse", "signal"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberline.operators import models as M
 from emberline.operators import trees as T
 from emberline.operators.evaluate import binary_metrics
-from emberline.operators.commercial import address_forecast_rows
+from emberline.operators.commercial import address_forecast_rows, incident_inspection_pairs
 from emberline.operators.selection import narrow_features
 from emberline.plans import commercial, commercial_models, models, residential
 
@@ -188,6 +188,27 @@ def test_forecast_rows_count_strictly_earlier_events(spark):
                    ("2", 2016): (0, 0, 0, 1), ("3", 2015): (0, 0, 0, 0), ("3", 2016): (0, 0, 0, 0)}
 
 
+def test_pairs_of_a_busy_address_are_made_in_many_tasks(spark):
+    day = lambda month: dt.date(2015, month, 15)
+    calls = spark.createDataFrame([("1", "A ST", day(m), "5 - Leak", 0) for m in range(1, 13)],
+                                  "house_number string, street string, call_date date, code string, fire int")
+    findings = spark.createDataFrame(
+        [("1", "A ST", "p", d, 2015 if d else None, "Abated", "x") for d in (day(3), day(3), day(11), None)],
+        "house_number string, street string, parcel string, inspection_date date, year int, inspection_result string, violation string")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ("-1", "false")):
+            spark.conf.set(name, value)
+        found = incident_inspection_pairs(calls, findings).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len({r.task for r in found}) > 1
+    assert sorted((r.call_date.month, r.inspection_date and r.inspection_date.month or 0) for r in found) == sorted(
+        [(1, 0), (2, 0)] + [(m, 3) for m in range(3, 13)] * 2 + [(11, 11), (12, 11)])
+
+
 def test_panel_rows_keep_the_chosen_counts(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     panel = {(r.tract, r.block_group, r.year): r for r in residential.area_year_panel(spark, root).collect()}

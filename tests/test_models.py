@@ -120,6 +120,18 @@ def test_smaller_and_shallower_forests_are_parts_of_a_large_one():
     assert (large.values_at(x, (0, 1))[0] == large.value[large.roots]).all()
 
 
+def test_scoring_follows_a_bounded_number_of_places_at_a_time(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.random((3000, 3))
+    model = T.fit_boosted_trees(T.Matrix(x[:60], x[:60, 0] > 0.5), T.BoostPreset(trees=40))
+    values_at, places = T.Trees.values_at, []
+    monkeypatch.setattr(T.Trees, "values_at", lambda self, rows, *rest: places.append(
+        len(rows) * len(self.roots)) or values_at(self, rows, *rest))
+    found = model.probability(x)
+    assert max(places) <= T.PLACES_AT_ONCE and sum(places) == len(x) * 40
+    assert (found == 1 / (1 + np.exp(-values_at(model, x)[0].sum(axis=1)))).all()
+
+
 def test_one_label_and_no_features_still_score():
     for x, y in ((np.ones((3, 2)), [0, 1, 1]), (np.arange(6.0).reshape(3, 2), [0, 0, 0])):
         data = T.Matrix(x, y)

@@ -111,6 +111,22 @@ def test_best_split_equals_brute_force():
     assert impurity(y[went]) + impurity(y[~went]) == pytest.approx(best)
 
 
+def test_forest_splits_equal_brute_force_on_the_drawn_rows():
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(0, 9, (60, 1)).astype(float), rng.integers(0, 2, 60)
+    preset = T.ForestPreset(trees=1, depth=1)
+    tree = T.fit_forest(T.Matrix(x, y), preset)
+    rows = np.random.default_rng([preset.seed, 0]).integers(60, size=60)
+    value, hit = x[rows, 0], y[rows]
+    sides = lambda at: [hit[value <= at], hit[value > at]]
+    impurity = lambda parts: sum(2 * len(p) * p.mean() * (1 - p.mean()) for p in parts)
+    best = min(impurity(sides(at)) for at in np.unique(value)[:-1])
+    found = sides(tree.threshold[0])
+    assert impurity(found) == pytest.approx(best)
+    assert tree.gain[0] == pytest.approx(impurity([hit]) / 2 - best / 2)
+    assert tree.value[[tree.left[0], tree.right[0]]].tolist() == pytest.approx([p.mean() for p in found])
+
+
 def test_smaller_and_shallower_forests_are_parts_of_a_large_one():
     rng = np.random.default_rng(6)
     x = rng.random((80, 4))

@@ -87,6 +87,20 @@ def test_spark_forests_do_not_depend_on_the_shuffle_setting(spark, planted):
     assert found[0] == found[1]
 
 
+def test_spark_forests_take_categories_as_numbers_and_miss_no_rare_one(spark):
+    rows = spark.range(40_000).select("id", (F.col("id") == 17).cast("int").alias("fire"), F.when(
+        F.col("id") == 17, "rare").when(F.col("id") % 2 == 0, "even").otherwise("odd").alias("kind"))
+    design = M.fit_design(rows, [], categories=["kind"])
+    model = M.grow_forest(design.assemble(rows, ["id", "fire"]), ["id"], T.ForestPreset(10, 3))
+    # Spark writes "in {" for splits of features that it was told are categories.
+    assert "<=" in model.toDebugString and " in {" not in model.toDebugString
+    assert dict(M.forest_importances(model, design.feature_names))["kind=rare"] > 0
+
+
+def test_moderate_tables_are_fitted_in_several_partitions():
+    assert [M.fit_partitions(n) for n in (0, 1_999, 12_000, 50_000, 900_000)] == [1, 1, 7, 8, 91]
+
+
 def test_narrowed_tables_share_the_chosen_features(planted):
     design, frame = planted
     chosen = ["sparse", "signal"]

@@ -97,6 +97,11 @@ def test_spark_forests_take_categories_as_numbers_and_miss_no_rare_one(spark):
     assert dict(M.forest_importances(model, design.feature_names))["kind=rare"] > 0
 
 
+def test_spark_forests_keep_the_places_of_rows(planted):
+    _, frame = planted
+    assert M.grow_forest(frame, ["id"], SMALL).getCacheNodeIds()
+
+
 def test_moderate_tables_are_fitted_in_several_partitions():
     assert [M.fit_partitions(n) for n in (0, 1_999, 12_000, 50_000, 900_000)] == [1, 1, 7, 8, 91]
 

@@ -155,6 +155,19 @@ def test_smaller_and_shallower_forests_are_parts_of_a_large_one():
     assert (large.values_at(x, (0, 1))[0] == large.value[large.roots]).all()
 
 
+@pytest.mark.parametrize("preset", [T.ForestPreset(6), T.ForestPreset(6, 4, "log2")])
+def test_forests_of_shrinking_features_equal_separate_fits(preset):
+    rng = np.random.default_rng(3)
+    # Most values are 0, so that many nodes draw features that cannot split them.
+    x = rng.integers(0, 6, (300, 40)) * (rng.random((300, 40)) < 0.3).astype(float)
+    data, order = T.Matrix(x, x[:, 0] + x[:, 1] + 6 * rng.random(300) > 5), rng.permutation(40)
+    sets = [np.sort(order[gone:]) for gone in (0, 1, 2, 5, 6, 7, 8, 20, 21, 22, 35, 36, 37)]
+    together, apart = T.fit_forest_versions(data, preset, sets), [T.fit_forest_versions(data, preset, [columns]) for columns in sets]
+    asked = rng.integers(0, 6, (200, 40)).astype(float)
+    assert (together.version_chances(asked, len(sets)) == np.stack([m.probability(asked) for m in apart], axis=1)).all()
+    assert len(together.value) < 0.8 * sum(len(m.value) for m in apart)
+
+
 def test_scoring_follows_a_bounded_number_of_places_at_a_time(monkeypatch):
     rng = np.random.default_rng(7)
     x = rng.random((3000, 3))
